@@ -144,38 +144,37 @@ CORRELATION_MEASURES = ["age", "total_experience", "performance_rating", "avg_wo
                         "market_salary_ratio", "job_satisfaction_score", "manager_rating", "tenure_years"]
 
 
-def _pair_stats(x, y, prefix):
-    both = x.isNotNull() & y.isNotNull()
-    xb, yb = F.when(both, x), F.when(both, y)
-    return [F.count_if(both).cast("long").alias(f"{prefix}_n"),
-            F.covar_samp(xb, yb).alias(f"{prefix}_cov"),
-            F.stddev_samp(xb).alias(f"{prefix}_sx"), F.stddev_samp(yb).alias(f"{prefix}_sy")]
+def _pair_rows(pairs):
+    """explode(array(struct(a, b, x, y))): one row per input row and measure pair."""
+    return F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), x.alias("x"), y.alias("y")) for a, b, x, y in pairs]))
 
 
-def _corr(prefix, diagonal=False):
-    n, cov, sx, sy = (F.col(f"{prefix}_{s}") for s in ("n", "cov", "sx", "sy"))
-    defined = (n >= 2) & (sx > 0) & (sy > 0)
-    value = F.lit(1.0) if diagonal else F.try_divide(cov, sx * sy)
-    return F.when(defined, value)
+def _pair_correlations(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """n, and Pearson correlation over rows where both x and y are present.
+
+    Null when fewer than 2 such rows or when either side is constant over them.
+    """
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xb, yb = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    agg = rows.groupBy(*keys).agg(F.count_if(both).cast("long").alias("n"), F.covar_samp(xb, yb).alias("_cov"),
+                                  F.stddev_samp(xb).alias("_sx"), F.stddev_samp(yb).alias("_sy"))
+    defined = (F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return agg.withColumn("correlation", F.when(defined, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))))
 
 
 def feature_correlations(employees: DataFrame, measures: list[str] = CORRELATION_MEASURES) -> DataFrame:
     vals = employees.select(*[nan_to_null(F.col(m).cast("double")).alias(m) for m in measures])
-    pairs = [(i, j) for i in range(len(measures)) for j in range(i, len(measures))]
-    aggs = []
-    for i, j in pairs:
-        aggs += _pair_stats(F.col(measures[i]), F.col(measures[j]), f"p{i}_{j}")
-    wide = vals.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        c = _corr(f"p{i}_{j}", diagonal=(i == j))
-        rows.append((measures[i], measures[j], F.col(f"p{i}_{j}_n"), c))
-        if i != j:
-            rows.append((measures[j], measures[i], F.col(f"p{i}_{j}_n"), c))
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), n.alias("n"), c.alias("correlation"))
-        for a, b, n, c in rows])).alias("r"))
-    return long.select("r.*")
+    pairs = [(measures[i], measures[j], F.col(measures[i]), F.col(measures[j]))
+             for i in range(len(measures)) for j in range(i, len(measures))]
+    corr = _pair_correlations(vals.select(_pair_rows(pairs).alias("p")).select("p.*"), ["a", "b"])
+    # A measure correlates perfectly with itself wherever the correlation is defined.
+    corr = corr.withColumn("correlation", F.when((F.col("a") == F.col("b")) & F.col("correlation").isNotNull(),
+                                                 F.lit(1.0)).otherwise(F.col("correlation")))
+    upper = corr.select(F.col("a").alias("measure_a"), F.col("b").alias("measure_b"), "n", "correlation")
+    lower = corr.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("measure_a"), F.col("a").alias("measure_b"), "n", "correlation")
+    return upper.unionByName(lower)
 
 
 MIN_NOTICE_ROWS = 10
@@ -185,14 +184,12 @@ def notice_correlations(employees: DataFrame, measures: list[str] = CORRELATION_
     leavers = employees.where((F.col("status") == "Resigned") & (F.col("lead_time") > 0))
     vals = leavers.select(F.col("lead_time").cast("double").alias("_y"),
                           *[nan_to_null(F.col(m).cast("double")).alias(m) for m in measures])
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for k, m in enumerate(measures):
-        aggs += _pair_stats(F.col(m), F.col("_y"), f"m{k}")
-    wide = vals.agg(*aggs)
-    long = wide.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(f"m{k}_n").alias("n"), _corr(f"m{k}").alias("correlation"))
-        for k, m in enumerate(measures)])).alias("r"))
-    return long.where(F.col("_rows") > MIN_NOTICE_ROWS).select("r.*")
+    pairs = [(m, "lead_time", F.col(m), F.col("_y")) for m in measures]
+    corr = _pair_correlations(vals.select(_pair_rows(pairs).alias("p")).select("p.*"), ["a"])
+    rows = leavers.agg(F.count(F.lit(1)).alias("_rows"))
+    # The leaver count is one row, so the guard is a broadcast of a single value.
+    guarded = corr.join(F.broadcast(rows), how="inner", on=F.lit(True)).where(F.col("_rows") > MIN_NOTICE_ROWS)
+    return guarded.select(F.col("a").alias("measure"), "n", "correlation")
 
 
 COHORT_FEATURES = ["job_satisfaction_score", "manager_rating", "market_salary_ratio", "intent_to_stay_12months",
