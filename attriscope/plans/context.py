@@ -85,7 +85,7 @@ class Workspace:
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    key = (id(spark), root)
+    key = (spark.sparkContext.applicationId, root)
     ws = _WORKSPACES.get(key)
     if ws is None:
         ws = _WORKSPACES[key] = Workspace(spark, root)

@@ -20,11 +20,9 @@ def stratified_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def scaler_parameters(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
-    filled = modelprep.fill_company_medians(ws.employees, modelprep.BASE_FEATURES)
-    split = modelprep.stratified_split(ws.employees, ws.seed).where(F.col("split") == "train") \
+    train = modelprep.stratified_split(ws.employees, ws.seed).where(F.col("split") == "train") \
         .select("company_id", "employee_id")
-    train = filled.join(split, ["company_id", "employee_id"], "left_semi")
-    return modelprep.scaler_parameters(train)
+    return modelprep.scaler_parameters(ws.employees, train)
 
 
 def rule_score_evaluation(spark: SparkSession, root: str) -> DataFrame:
