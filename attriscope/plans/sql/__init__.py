@@ -11,7 +11,9 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _USES_EMPLOYEE_VIEWS = {"current_employees", "departure_estimate", "rule_risk_score", "notice_policy",
+                        "employee_cleaning",
                         "risk_overview", "department_risk_counts", "monthly_departures"}
+_USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_plan_run", "zero_gap_schedule_run"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget"}
 
 
@@ -22,11 +24,15 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job `name`."""
+    if name in _USES_PLAN_VIEWS:
+        return f"WITH {_read('employee_views')},\n{_read('plan_views')}\n{_read(name)}"
     if name in _USES_EMPLOYEE_VIEWS:
-        return f"WITH {_read('employee_views')}\n{_read(name)}"
+        body = _read(name)
+        joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+        return f"WITH {_read('employee_views')}{joiner}{body}"
     if name in _STANDALONE_WITH:
         return f"WITH {_read(name)}"
     return _read(name)
 
 
-REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _STANDALONE_WITH)
+REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _STANDALONE_WITH)
