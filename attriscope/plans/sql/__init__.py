@@ -14,6 +14,7 @@ _USES_EMPLOYEE_VIEWS = {"current_employees", "departure_estimate", "rule_risk_sc
                         "employee_cleaning",
                         "risk_overview", "department_risk_counts", "monthly_departures"}
 _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_plan_run", "zero_gap_schedule_run"}
+_USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget"}
 
 
@@ -24,6 +25,9 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job `name`."""
+    if name in _USES_STRATEGY_VIEWS:
+        return (f"WITH {_read('employee_views')},\n{_read('plan_views')},\n{_read('strategy_views')}\n"
+                f"{_read(name)}")
     if name in _USES_PLAN_VIEWS:
         return f"WITH {_read('employee_views')},\n{_read('plan_views')}\n{_read(name)}"
     if name in _USES_EMPLOYEE_VIEWS:
@@ -35,4 +39,4 @@ def reference_sql(name: str) -> str:
     return _read(name)
 
 
-REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _STANDALONE_WITH)
+REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH)
