@@ -11,10 +11,15 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _USES_EMPLOYEE_VIEWS = {"current_employees", "departure_estimate", "rule_risk_score", "notice_policy",
-                        "employee_cleaning",
+                        "employee_cleaning", "prediction_filter",
                         "risk_overview", "department_risk_counts", "monthly_departures"}
-_USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_plan_run", "zero_gap_schedule_run"}
-_USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run"}
+_USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_plan_run", "zero_gap_schedule_run",
+                    "growth_positions", "plan_triage", "hiring_volume", "hiring_volume_by_horizon", "plan_impact",
+                    "plan_overview", "plan_department_stats", "executive_summary", "urgent_actions",
+                    "timeline_order", "plan_filter", "at_risk_plan_pairing", "schedule_overview",
+                    "schedule_by_department", "hiring_milestones", "schedule_filter"}
+_USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strategy_choice", "strategy_share",
+                        "strategy_overview"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget"}
 
 

@@ -1,10 +1,2 @@
 -- Zero-gap schedule: hiring starts hiring + 2 x onboarding days before the departure.
-SELECT company_id, position_id AS employee_id, department, departure_date,
-       departure_date - (hiring_days + 2 * onboarding_days) AS optimal_hiring_start,
-       departure_date - (hiring_days + 2 * onboarding_days) + hiring_days AS new_employee_ready,
-       0 AS resource_gap_days, hiring_days::INTEGER AS hiring_timeline_days,
-       onboarding_days::INTEGER AS onboarding_days, (hiring_days + onboarding_days)::INTEGER AS total_lead_time,
-       d::INTEGER AS days_until_action,
-       CASE WHEN d < -30 THEN 'URGENT: ' || abs(d)::VARCHAR || ' days overdue!'
-            WHEN d <= 0 THEN 'START NOW!' ELSE 'Start in ' || d::VARCHAR || ' days' END AS action_status
-FROM (SELECT *, (departure_date - (hiring_days + 2 * onboarding_days)) - DATE '2026-01-01' AS d FROM replacements)
+SELECT * FROM schedule
