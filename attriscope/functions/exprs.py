@@ -78,3 +78,13 @@ def start_label(days, now_text: str) -> Column:
     """'<now_text>' when days <= 0, else 'Start in N days'."""
     d = col(days)
     return F.when(d <= 0, F.lit(now_text)).otherwise(F.format_string("Start in %d days", d))
+
+
+def exact_mean_rounded(c, value_digits: int, out_digits: int) -> Column:
+    """Aggregate: mean of values that carry `value_digits` decimals, rounded half to
+    even to `out_digits`. Values are summed as integers of their last decimal, so
+    the sum is exact and a mean that falls on a rounding midpoint rounds the same
+    way whatever order the rows are added in."""
+    units = F.rint(col(c) * F.lit(float(10 ** value_digits)))
+    scale = float(10 ** (value_digits - out_digits))
+    return F.rint(F.sum(units) / (F.count(units) * F.lit(scale))) / F.lit(float(10 ** out_digits))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import pct, rnd, start_label, strip_ws
+from ..functions.exprs import exact_mean_rounded, pct, rnd, start_label, strip_ws
 from ..functions.joins import join_dimension, join_policy
 from ..functions.ranking import global_row_number
 
@@ -172,12 +172,12 @@ def plan_department_stats(plan: DataFrame) -> DataFrame:
     agg = plan.groupBy("company_id", "department").agg(
         F.count_if(rep).cast("long").alias("replacements"),
         F.avg(notice).alias("_mean_notice"), F.min(notice).alias("min_notice"), F.max(notice).alias("max_notice"),
-        F.avg(F.when(rep, F.col("attrition_probability"))).alias("_mean_p"),
+        exact_mean_rounded(F.when(rep, F.col("attrition_probability")), 3, 1).alias("mean_probability"),
         F.avg("lead_time_days").alias("_mean_lead"),
         F.min("lead_time_days").alias("min_lead_time"), F.max("lead_time_days").alias("max_lead_time"))
     return agg.select(
         "company_id", "department", "replacements", rnd("_mean_notice", 1).alias("mean_notice"),
-        F.col("min_notice").cast("int"), F.col("max_notice").cast("int"), rnd("_mean_p", 1).alias("mean_probability"),
+        F.col("min_notice").cast("int"), F.col("max_notice").cast("int"), "mean_probability",
         rnd("_mean_lead", 0).alias("mean_lead_time"), F.col("min_lead_time").cast("int"),
         F.col("max_lead_time").cast("int"))
 

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import clip, hash_draw_base, rnd, start_label, strip_ws
+from ..functions.exprs import clip, exact_mean_rounded, hash_draw_base, rnd, start_label, strip_ws
 from ..functions.joins import join_dimension, join_policy
 
 HEALTHY_CASH, MODERATE_CASH = 1_000_000, 500_000
@@ -133,10 +133,10 @@ def strategy_overview(plan: DataFrame, cash: DataFrame) -> DataFrame:
         F.sum("gap_eliminated").cast("long").alias("gap_days_removed"),
         F.count_if(F.col("resource_gap_days") == 0).cast("long").alias("zero_gap_count"),
         F.count_if(F.col("days_until_action") <= 0).cast("long").alias("immediate_count"),
-        F.avg("priority_score").alias("_prio"))
+        exact_mean_rounded("priority_score", 3, 3).alias("mean_priority_score"))
     agg = join_dimension(agg, cash.select("company_id", "cash_status"), "company_id")
     return agg.select("company_id", "positions", rnd("_cost", 2).alias("total_cost"), "gap_days_removed",
-                      "zero_gap_count", "immediate_count", rnd("_prio", 3).alias("mean_priority_score"),
+                      "zero_gap_count", "immediate_count", "mean_priority_score",
                       "cash_status")
 
 
