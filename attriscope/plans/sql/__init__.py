@@ -11,7 +11,10 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _USES_EMPLOYEE_VIEWS = {"current_employees", "departure_estimate", "rule_risk_score", "notice_policy",
-                        "employee_cleaning", "prediction_filter",
+                        "employee_cleaning", "prediction_filter", "departure_horizon_counts",
+                        "risk_ranked_list", "distinct_departments", "attrition_rate_by_department",
+                        "category_frequency", "notice_statistics", "attrition_by_industry", "indicator_bands",
+                        "risk_explanations", "employee_search",
                         "risk_overview", "department_risk_counts", "monthly_departures"}
 _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_plan_run", "zero_gap_schedule_run",
                     "growth_positions", "plan_triage", "hiring_volume", "hiring_volume_by_horizon", "plan_impact",
@@ -20,7 +23,8 @@ _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_
                     "schedule_by_department", "hiring_milestones", "schedule_filter"}
 _USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strategy_choice", "strategy_share",
                         "strategy_overview"}
-_STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget"}
+_STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget", "monthly_series_gaps"}
+_USES_HEALTH = {"growth_forecast"}
 
 
 def _read(name: str) -> str:
@@ -39,9 +43,12 @@ def reference_sql(name: str) -> str:
         body = _read(name)
         joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
         return f"WITH {_read('employee_views')}{joiner}{body}"
+    if name in _USES_HEALTH:
+        return f"WITH health AS (\n{reference_sql('financial_health')}\n),\n{_read(name)}"
     if name in _STANDALONE_WITH:
         return f"WITH {_read(name)}"
     return _read(name)
 
 
-REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH)
+REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH
+                        | _USES_HEALTH)

@@ -18,7 +18,7 @@ current_emp AS (
     FROM newest n JOIN versions v ON n.company_id = v.company_id AND n.emp_key = v.emp_key
 ),
 prepared AS (
-    SELECT c.company_id, c.employee_id, c.designation,
+    SELECT c.company_id, c.employee_id, c.designation, c.name, c.lead_time, c.notice_period_type,
            CASE lower(regexp_replace(c.status, '^\s+|\s+$', '', 'g'))
                 WHEN 'active' THEN 'Active' WHEN 'resigned' THEN 'Resigned' END AS status,
            coalesce(p.department, regexp_replace(c.department, '^\s+|\s+$', '', 'g')) AS department,
@@ -70,7 +70,7 @@ scored AS (
     FROM prepared
 ),
 estimates AS (
-    SELECT company_id, employee_id, department, sat, risk_score AS attrition_probability,
+    SELECT company_id, employee_id, name, department, sat, risk_score AS attrition_probability,
            CASE WHEN risk_score >= 0.7 THEN 'High' WHEN risk_score >= 0.4 THEN 'Medium' ELSE 'Low' END
                AS risk_category,
            CASE notice_type WHEN 'Executive' THEN 90 WHEN 'Senior' THEN 60 WHEN 'Professional' THEN 30
