@@ -86,5 +86,5 @@ def exact_mean_rounded(c, value_digits: int, out_digits: int) -> Column:
     the sum is exact and a mean that falls on a rounding midpoint rounds the same
     way whatever order the rows are added in."""
     units = F.rint(col(c) * F.lit(float(10 ** value_digits)))
-    scale = float(10 ** (value_digits - out_digits))
+    scale = float(10 ** value_digits) / float(10 ** out_digits)
     return F.rint(F.sum(units) / (F.count(units) * F.lit(scale))) / F.lit(float(10 ** out_digits))

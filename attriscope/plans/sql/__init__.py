@@ -11,7 +11,7 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _USES_EMPLOYEE_VIEWS = {"current_employees", "departure_estimate", "rule_risk_score", "notice_policy",
-                        "employee_cleaning", "prediction_filter", "departure_horizon_counts",
+                        "prediction_filter", "departure_horizon_counts",
                         "risk_ranked_list", "distinct_departments", "attrition_rate_by_department",
                         "category_frequency", "notice_statistics", "attrition_by_industry", "indicator_bands",
                         "risk_explanations", "employee_search",
@@ -25,6 +25,9 @@ _USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strate
                         "strategy_overview"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget", "monthly_series_gaps"}
 _USES_HEALTH = {"growth_forecast"}
+_USES_CLEAN_VIEWS = {"employee_cleaning", "department_scorecard", "risk_satisfaction_gap", "category_encoding"}
+_USES_GROWTH_VIEWS = {"department_performance", "department_multipliers", "growth_budget_run", "top_departments",
+                      "budget_feasibility", "company_health_ranking"}
 
 
 def _read(name: str) -> str:
@@ -43,6 +46,15 @@ def reference_sql(name: str) -> str:
         body = _read(name)
         joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
         return f"WITH {_read('employee_views')}{joiner}{body}"
+    if name in _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS:
+        parts = [_read("employee_views"), _read("clean_views")]
+        if name in _USES_GROWTH_VIEWS:
+            parts += [f"health AS (\n{reference_sql('financial_health')}\n)",
+                      f"forecast AS (\n{reference_sql('growth_forecast')}\n)",
+                      f"budget AS (\n{reference_sql('hiring_budget')}\n)", _read("growth_views")]
+        body = _read(name)
+        joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+        return "WITH " + ",\n".join(parts) + joiner + body
     if name in _USES_HEALTH:
         return f"WITH health AS (\n{reference_sql('financial_health')}\n),\n{_read(name)}"
     if name in _STANDALONE_WITH:
@@ -51,4 +63,4 @@ def reference_sql(name: str) -> str:
 
 
 REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH
-                        | _USES_HEALTH)
+                        | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS)
