@@ -14,7 +14,9 @@ _USES_EMPLOYEE_VIEWS = {"current_employees", "departure_estimate", "rule_risk_sc
                         "prediction_filter", "departure_horizon_counts",
                         "risk_ranked_list", "distinct_departments", "attrition_rate_by_department",
                         "category_frequency", "notice_statistics", "attrition_by_industry", "indicator_bands",
-                        "risk_explanations", "employee_search",
+                        "risk_explanations", "employee_search", "stratified_holdout_split",
+                        "rule_score_evaluation", "retention_actions", "notice_days_histogram",
+                        "iqr_outlier_counts",
                         "risk_overview", "department_risk_counts", "monthly_departures"}
 _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_plan_run", "zero_gap_schedule_run",
                     "growth_positions", "plan_triage", "hiring_volume", "hiring_volume_by_horizon", "plan_impact",
@@ -24,8 +26,10 @@ _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_
 _USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strategy_choice", "strategy_share",
                         "strategy_overview"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget", "monthly_series_gaps"}
+_PLAIN = {"employee_extract_validation"}
 _USES_HEALTH = {"growth_forecast"}
-_USES_CLEAN_VIEWS = {"employee_cleaning", "department_scorecard", "risk_satisfaction_gap", "category_encoding"}
+_USES_CLEAN_VIEWS = {"employee_cleaning", "department_scorecard", "risk_satisfaction_gap", "category_encoding",
+                     "cohort_feature_means"}
 _USES_GROWTH_VIEWS = {"department_performance", "department_multipliers", "growth_budget_run", "top_departments",
                       "budget_feasibility", "company_health_ranking"}
 
@@ -63,4 +67,4 @@ def reference_sql(name: str) -> str:
 
 
 REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH
-                        | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS)
+                        | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS | _PLAIN)
