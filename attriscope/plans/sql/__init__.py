@@ -27,9 +27,10 @@ _USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strate
                         "strategy_overview"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget", "monthly_series_gaps"}
 _PLAIN = {"employee_extract_validation"}
+_STANDALONE_WITH_EXTRA = {"null_profile"}
 _USES_HEALTH = {"growth_forecast"}
 _USES_CLEAN_VIEWS = {"employee_cleaning", "department_scorecard", "risk_satisfaction_gap", "category_encoding",
-                     "cohort_feature_means"}
+                     "cohort_feature_means", "box_stats_by_group"}
 _USES_GROWTH_VIEWS = {"department_performance", "department_multipliers", "growth_budget_run", "top_departments",
                       "budget_feasibility", "company_health_ranking"}
 
@@ -61,10 +62,11 @@ def reference_sql(name: str) -> str:
         return "WITH " + ",\n".join(parts) + joiner + body
     if name in _USES_HEALTH:
         return f"WITH health AS (\n{reference_sql('financial_health')}\n),\n{_read(name)}"
-    if name in _STANDALONE_WITH:
+    if name in _STANDALONE_WITH or name in _STANDALONE_WITH_EXTRA:
         return f"WITH {_read(name)}"
     return _read(name)
 
 
 REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH
-                        | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS | _PLAIN)
+                        | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS | _PLAIN
+                        | _STANDALONE_WITH_EXTRA)
