@@ -242,7 +242,10 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_employees(records: DataFrame) -> DataFrame:
-    month = F.trunc(F.to_date(F.col("extract_ts")), "month")
+    # Days since the epoch from microseconds: the month is taken in UTC whatever
+    # the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("extract_ts") / F.lit(86_400_000_000)).cast("int"))
+    month = F.trunc(utc_day, "month")
     return records.groupBy("company_id", month.alias("extract_month")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(strip_ws("employee_id"), DISTINCT_RSD).alias("distinct_employees"))
