@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, decontaminate, jaccard, lattice, mixing, sharding, url_rules, warc
+from . import chat, decontaminate, jaccard, lattice, mixing, quality, repeats, sharding, url_rules, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,6 +34,24 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def training_labels(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """The texts of labelled documents, without the quarter that is held out to test models."""
+    labels = _table(spark, root, "labels").where(~held_out()).select("doc_id", "quality")
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "quality")
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the quarter that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that aren't held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scored = quality.with_quality(docs, quality.fit_rules(training_labels(spark, root, docs)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose sets of three-word shingles have a Jaccard similarity of at least 0.9."""
     return jaccard.link_documents(_table(spark, root, "documents"), n=3, percent=90)
@@ -65,3 +83,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the extent of the overlap."""
     return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def cut_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the passages of 200 bytes or more that occur anywhere else."""
+    return repeats.cut_repeats(_table(spark, root, "documents"))
