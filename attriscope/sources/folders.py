@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_dir
 
+# Removes a query's shuffle files as soon as it ends; once its rows are written, nobody reads them.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors can read and write."""
@@ -31,6 +34,11 @@ def keep(df: DataFrame, name: str = "step") -> DataFrame:
     Cuts the lineage: later steps and retries after a lost executor read the
     files instead of computing the rows again.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
