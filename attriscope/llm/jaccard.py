@@ -6,9 +6,9 @@ most, enumerate their subsets of n and n - 1 members: linked sets share a subset
 Large sets are cut by hash into more blocks than they can differ in, so linked sets
 share a whole block; an inverted list for each block holds the sets that contain
 it. The size at which the lists become cheaper is the boundary between the two.
-Below a similarity of about 0.9 such blocks would be too small to tell sets apart;
-sets are then cut several times into larger ones, and a pair right at the threshold
-is missed once in 400 times.
+Below a similarity of about 0.9 such blocks would be too small to tell sets of over
+100 members apart; these are then cut several times into larger ones, and a pair
+right at the threshold is missed once in 400 times.
 
 Lists only tell who may be linked. They tie the sets together into groups, and
 within a group every pair that isn't connected yet is compared exactly.
@@ -34,9 +34,13 @@ LIST_COST = 8
 CLASS_RATIO = 1.5
 # Members that a block needs on average to tell sets apart.
 BLOCK_MEMBERS = 8
+# Sets of up to so many members make do with smaller blocks.
+FEW_MEMBERS = 100
 # Blocks that linked sets are to share on average where no number of blocks ensures one.
 SHARED_BLOCKS = 6
 RECUTS = 6
+# Up to so many (document, group) pairs, 16 MB, go to every task; beyond, texts are shuffled to them.
+BROADCAST_ROWS = 1 << 20
 
 
 class Sizes:
@@ -46,13 +50,21 @@ class Sizes:
         self.percent = percent
         self.boundary = 0
         while self.difference(self.boundary + 1, self.boundary + 1) <= 1 \
-                and self.boundary + 2 <= LIST_COST * (1 + self.difference(self.boundary + 1, self.boundary + 2)):
+                and self.boundary + 2 <= LIST_COST * self.blocks(self.boundary + 1):
             self.boundary += 1
 
     def difference(self, n: int, m: int) -> int:
         """The most members in which linked sets of these sizes differ."""
         return (n + m) * (100 - self.percent) // (100 + self.percent)
 
+    def spare(self, n: int) -> int:
+        """Blocks beyond those needed, so that a set may have as many empty ones."""
+        return 1 + self.difference(n, n) // (32 if self.difference(n, n) < n / BLOCK_MEMBERS else 8)
+
+    def blocks(self, n: int) -> int:
+        """Blocks of which sets of at most n members share a filled one if they are linked."""
+        return self.difference(n, n) + 1 + self.spare(n)
+
     def classes(self, largest: int) -> list[tuple[int, int, int, int]]:
         """(smallest size, largest size, blocks, cuts) of each class of large sets.
 
@@ -62,8 +74,8 @@ class Sizes:
         while low <= largest * 100 // self.percent + 1:
             high = int(low * CLASS_RATIO)
             apart = self.difference(high, high)
-            if apart + 1 <= high / BLOCK_MEMBERS:
-                out.append((low, high, apart + 1, 0))
+            if apart < high / BLOCK_MEMBERS or high <= FEW_MEMBERS:
+                out.append((low, high, self.blocks(high), 0))
             else:
                 blocks = max(1, high // (BLOCK_MEMBERS + 2))
                 out.append((low, high, blocks, math.ceil(SHARED_BLOCKS / blocks * math.exp(apart / blocks))))
@@ -90,12 +102,13 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
 
 
-def _block_keys(grams: np.ndarray, owner: np.ndarray, sets: np.ndarray, blocks: int, cuts: int, salt: int) -> tuple:
+def _block_keys(grams: np.ndarray, owner: np.ndarray, sets: np.ndarray, blocks: int, spare: int, cuts: int,
+                salt: int) -> tuple:
     """(set, key) of every block of the given sets. `owner` is the place of a gram's set in `sets`.
 
     Sets are cut `cuts` times, each time by another hash. With 0 cuts one is enough,
-    but for sets with an empty block, which says nothing about a set: they are cut
-    again, and only after several cuts is an empty block used as a key.
+    but for sets with more than `spare` empty blocks, which say nothing about a set:
+    they are cut again, and only after several cuts are empty blocks used as keys.
     """
     out = []
     for cut in range(cuts or RECUTS):
@@ -110,7 +123,7 @@ def _block_keys(grams: np.ndarray, owner: np.ndarray, sets: np.ndarray, blocks:
         out.append((sets[filled // blocks], mix(total + label)))
         if cuts:
             continue
-        rest = np.bincount(filled // blocks, minlength=len(sets)) < blocks
+        rest = np.bincount(filled // blocks, minlength=len(sets)) < blocks - spare
         if not rest.any():
             break
         if cut == RECUTS - 1:
@@ -135,7 +148,8 @@ def candidate_keys(grams: np.ndarray, bounds: np.ndarray, sizes: Sizes) -> tuple
             place = np.full(len(counts), -1)
             place[own] = np.arange(len(own))
             inner = place[owner] >= 0
-            found = _block_keys(grams[inner], place[owner[inner]], own, blocks, cuts, number + 1)
+            found = _block_keys(grams[inner], place[owner[inner]], own, blocks, sizes.spare(high),
+                                cuts, number + 1)
             sets.append(found[0])
             keys.append(found[1])
     return np.concatenate(sets), np.concatenate(keys)
@@ -226,7 +240,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             pairs = np.array(joins, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(node[pairs[:, 0]]), pa.array(node[pairs[:, 1]])], names=["a", "b"])
 
-    members = docs.select("doc_id", "text").join(groups, F.col("doc_id") == F.col("node")) \
+    few = groups.count() <= BROADCAST_ROWS
+    members = docs.select("doc_id", "text").join(F.broadcast(groups) if few else groups, F.col("doc_id") == F.col("node")) \
         .select("node", "component", "text").mapInArrow(read_sets, "node long, component long, grams binary")
     links = into_tiles(keep(members, "members"), "component", "node").mapInArrow(compare, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "kind")
