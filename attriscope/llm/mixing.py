@@ -33,12 +33,15 @@ def words_of(text: str) -> Column:
 
 def with_topic(docs: DataFrame) -> DataFrame:
     """Add `tokens` (words) and `topic` (the best match of TOPIC_WORDS, else general)."""
-    marked = docs.withColumn("_words", words_of("text"))
-    scores = [F.struct(F.size(F.array_intersect("_words", F.array(*map(F.lit, words)))).alias("n"),
-                       F.lit(topic).alias("topic")) for topic, words in TOPIC_WORDS.items()]
-    return marked.withColumns({"tokens": F.size("_words").cast("long"), "_best": F.greatest(*scores)}) \
-        .withColumn("topic", F.when(F.col("_best.n") > 0, F.col("_best.topic")).otherwise("general")) \
-        .drop("_words", "_best")
+    literals = lambda words: F.array(*map(F.lit, words))
+    telling = literals(sorted({w for words in TOPIC_WORDS.values() for w in words}))
+    marked = docs.withColumn("_words", words_of("text")) \
+        .withColumns({"tokens": F.size("_words").cast("long"), "_found": F.array_intersect("_words", telling)})
+    scores = [F.struct(F.size(F.array_intersect("_found", literals(words))).alias("n"), F.lit(topic).alias("topic"))
+              for topic, words in TOPIC_WORDS.items()]
+    best = F.greatest(*scores)
+    return marked.withColumn("topic", F.when(F.size("_found") > 0, best["topic"]).otherwise("general")) \
+        .drop("_words", "_found")
 
 
 def tempered_targets(cells: DataFrame, kept_share: float, temper: float) -> DataFrame:

@@ -36,12 +36,17 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
                 out = part
             else:
                 n = values.shape[-1] - done - size + 1
-                out = mix(out[..., :n] + np.uint64(size)) + part[..., done:done + n]
+                out = out[..., :n] * _factor(3 * size) + part[..., done:done + n]
             done += size
         if 2 * size > width:
-            return out
+            return mix(out)
         n = part.shape[-1] - size
-        part, size = mix(part[..., :n] + np.uint64(size)) + part[..., size:size + n], 2 * size
+        part, size = part[..., :n] * _factor(size) + part[..., size:size + n], 2 * size
+
+
+def _factor(step: int) -> np.uint64:
+    """An odd multiplier of its own for each step of doubling."""
+    return mix(np.array([step], np.uint64))[0] | np.uint64(1)
 
 
 def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
