@@ -1,8 +1,8 @@
-"""The nested attrition summary: one record per company and run holding the
-risk overview, the riskiest employees, department risk counts and the monthly
-departure timeline. Each nested list is bounded: departments and months are
-small per company, and the high-risk list is a top-k preview (the full list is
-its own report table).
+"""The nested attrition summary: records per company and run holding the risk
+overview, the employees at high risk, department risk counts and the monthly
+departure timeline. Departments and months are few per company. The high-risk
+list may be long, so it is spread over several records, numbered by part; the
+first part also holds everything else.
 """
 
 from __future__ import annotations
@@ -12,30 +12,28 @@ from pyspark.sql import functions as F
 
 from . import attrition_reports as reports
 
-PREVIEW_SIZE = 20
+PART_SIZE = 1000
 
 
-def summary_document(est: DataFrame, run_id: str, preview: int = PREVIEW_SIZE) -> DataFrame:
+def summary_document(est: DataFrame, run_id: str, part_size: int = PART_SIZE) -> DataFrame:
+    """One record per company and part; every employee at high risk is in exactly one part."""
     overview = reports.risk_overview(est)
-    overview = overview.select("company_id", F.struct(*[c for c in overview.columns if c != "company_id"])
-                               .alias("overview"))
-    high = est.where(F.col("risk_category") == "High")
-    # row_number <= k lets Spark keep only k rows per group before the shuffle.
-    w = Window.partitionBy("company_id").orderBy(F.col("attrition_probability").desc(), F.col("employee_id"))
-    top = high.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= preview)
-    top = top.groupBy("company_id").agg(F.sort_array(F.collect_list(F.struct(
-        "_rank", "employee_id", "name", "department", "attrition_probability", "departure_date",
-        "predicted_notice_days"))).alias("_top"))
-    top = top.select("company_id", F.transform("_top", lambda x: x.dropFields("_rank")).alias("high_risk"))
-    depts = reports.department_risk_counts(est).where(F.col("department").isNotNull())
-    depts = depts.groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct(
-        "department", F.struct("high", "medium", "low", "total")))).alias("department_risk"))
+    overview = overview.select("company_id", F.lit(0).cast("long").alias("part"),
+                               F.struct(*[c for c in overview.columns if c != "company_id"]).alias("overview"))
+    ranked = Window.partitionBy("company_id").orderBy(F.col("attrition_probability").desc(), F.col("employee_id"))
+    high = est.where(F.col("risk_category") == "High").withColumn("_rank", F.row_number().over(ranked) - 1)
+    listed = high.groupBy("company_id", F.expr(f"_rank div {part_size}").alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct(
+            "_rank", "employee_id", "name", "department", "attrition_probability", "departure_date",
+            "predicted_notice_days"))).alias("_listed"))
+    listed = listed.select("company_id", "part", F.transform("_listed", lambda x: x.dropFields("_rank")).alias("high_risk"))
+    departments = reports.department_risk_counts(est).groupBy("company_id").agg(
+        F.sort_array(F.collect_list(F.struct("department", "high", "medium", "low", "total"))).alias("department_risk"))
     months = reports.monthly_departures(est).groupBy("company_id").agg(
         F.sort_array(F.collect_list(F.struct("departure_month", "departures"))).alias("departure_timeline"))
-    doc = (overview.join(top, "company_id", "left").join(depts, "company_id", "left")
-           .join(months, "company_id", "left"))
-    doc = doc.withColumn("high_risk", F.coalesce("high_risk", F.array().cast(top.schema["high_risk"].dataType)))
-    doc = doc.select(F.lit(run_id).alias("run_id"), "company_id", "overview", "high_risk", "department_risk",
-                     "departure_timeline")
-    return doc.withColumn("document", F.to_json(F.struct("overview", "high_risk", "department_risk",
-                                                         "departure_timeline")))
+    first = overview.join(departments, "company_id", "left").join(months, "company_id", "left")
+    doc = first.join(listed, ["company_id", "part"], "full") \
+        .withColumn("high_risk", F.coalesce("high_risk", F.array().cast(listed.schema["high_risk"].dataType)))
+    parts = ["overview", "high_risk", "department_risk", "departure_timeline"]
+    return doc.select(F.lit(run_id).alias("run_id"), "company_id", "part", *parts,
+                      F.to_json(F.struct(*parts)).alias("document"))

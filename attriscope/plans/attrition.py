@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from ..operators import attrition_reports as reports
 from ..operators.cleaning import CLEANED_COLUMNS, MEDIAN_FILLED
 from ..operators.current import CURRENT_SUMMARY_COLUMNS
+from ..sources.folders import result_folder
+from ..sources.reports import stored_run
+from ..sources.store import CurrentEmployeeStore
+from ..sources.tables import read_table
 from .context import workspace
 
 
 def current_employees(spark: SparkSession, root: str) -> DataFrame:
-    """Latest record per employee with its version count."""
-    return workspace(spark, root).current.select(*CURRENT_SUMMARY_COLUMNS)
+    """Merge the delivered records into the persistent current-employee table and list it."""
+    store = CurrentEmployeeStore(spark, result_folder(spark, root, "current_employees"))
+    store.merge_new(read_table(spark, root, "employee_records"))
+    return store.current().select(*CURRENT_SUMMARY_COLUMNS)
 
 
 def employee_cleaning(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned employee table: fixed labels, clipped and filled measures, derived features."""
-    return workspace(spark, root).employees.select(*CLEANED_COLUMNS)
+    cleaned = workspace(spark, root).employees.select(*CLEANED_COLUMNS)
+    return stored_run(spark, root, "cleaning", {"employees": cleaned}, "employees")
 
 
 def _raw(df: DataFrame) -> DataFrame:

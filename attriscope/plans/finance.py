@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import growth
+from ..sources.reports import stored_run
 from .context import planning, workspace
 
 
@@ -30,7 +31,15 @@ def hiring_budget(spark: SparkSession, root: str) -> DataFrame:
 
 
 def growth_budget_run(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["growth_plan"].drop("band")
+    """Write the growth plan, a financial summary and a department analysis as a run; return the plan.
+
+    Only companies that hire have rows in any of the three.
+    """
+    plan = planning(spark, root)["growth_plan"].drop("band")
+    hiring = plan.select("company_id").distinct()
+    return stored_run(spark, root, "growth", {
+        "plan": plan, "financial_summary": budget_feasibility(spark, root).join(hiring, "company_id", "left_semi"),
+        "department_analysis": department_multipliers(spark, root).join(hiring, "company_id", "left_semi")}, "plan")
 
 
 def budget_feasibility(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import hiring, schedule, strategy
+from ..sources.reports import stored_run
 from .context import planning, workspace
+from .profiling import notice_statistics
 
 
 def department_growth_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +26,11 @@ def growth_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hiring_plan_run(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["plan"].select(*hiring.PLAN_COLUMNS, "dept_growth_rate")
+    """Write the plan, its executive summary and notice statistics as a run; return the plan."""
+    plan = planning(spark, root)["plan"].select(*hiring.PLAN_COLUMNS, "dept_growth_rate")
+    return stored_run(spark, root, "hiring_plan", {
+        "plan": plan, "executive_summary": executive_summary(spark, root),
+        "notice_statistics": notice_statistics(spark, root)}, "plan")
 
 
 def plan_triage(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +81,17 @@ def timeline_order(spark: SparkSession, root: str) -> DataFrame:
     return hiring.timeline_order(planning(spark, root)["plan"])
 
 
-def zero_gap_schedule_run(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["schedule"]
+def zero_gap_schedule_run(spark: SparkSession, root: str, within_days: int = 7) -> DataFrame:
+    """Write the timeline, the actions due soon and a summary as a run; return the timeline.
+
+    Fails when there is no departure to plan for.
+    """
+    timeline = planning(spark, root)["schedule"]
+    if timeline.isEmpty():
+        raise ValueError("no planned departures to schedule replacements for")
+    return stored_run(spark, root, "schedule", {
+        "timeline": timeline, "actions": timeline.where(F.col("days_until_action") <= within_days),
+        "summary": schedule.schedule_overview(timeline)}, "timeline")
 
 
 def schedule_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -113,11 +128,15 @@ def strategy_choice(spark: SparkSession, root: str) -> DataFrame:
         "days_earlier", "selection_reason")
 
 
-def backfill_strategy_run(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["backfill"].select(
+def backfill_strategy_run(spark: SparkSession, root: str, within_days: int = 14) -> DataFrame:
+    """Write the backfill plan, its summary and the actions due soon as a run; return the plan."""
+    plan = planning(spark, root)["backfill"].select(
         "company_id", "employee_id", "priority_level", "selected_strategy", "strategy_cost", "departure_date",
         "optimized_hiring_start", "new_employee_ready", "resource_gap_days", "gap_eliminated",
         "days_until_action", "action_status")
+    return stored_run(spark, root, "backfill", {
+        "plan": plan, "actions": plan.where(F.col("days_until_action") <= within_days),
+        "summary": strategy_overview(spark, root)}, "plan")
 
 
 def strategy_overview(spark: SparkSession, root: str) -> DataFrame:

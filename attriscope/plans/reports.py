@@ -3,15 +3,17 @@ summary document, CSV export and validation of the employee extract."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import attrition_reports as reports
 from ..operators.documents import summary_document
 from ..sources import reports as runs
+from ..sources.folders import exists, new_folder, result_folder
 from .attrition import departure_estimate, employee_cleaning
 from .context import workspace
-from .streams import _work_folder
 
 
 def _attrition_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -25,28 +27,19 @@ def _attrition_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def attrition_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Write one attrition run and list what the manifest records, with row counts."""
-    out = _work_folder(spark, "reports")
-    run_id = runs.write_run(spark, _attrition_tables(spark, root), out, "attrition")
-    counts = [runs.read_latest(spark, out, "attrition", t).agg(F.lit(t).alias("table_name"),
-                                                                 F.count(F.lit(1)).alias("rows"))
-              for t in ("high_risk", "predictions", "summary")]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result.withColumn("run_id", F.lit(run_id))
+    out, tables = result_folder(spark, root, "runs"), _attrition_tables(spark, root)
+    run_id = runs.write_run(spark, tables, out, "attrition")
+    counts = [spark.read.schema(df.schema).parquet(f"{out}/attrition/{t}/run_id={run_id}")
+              .agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t, df in sorted(tables.items())]
+    return functools.reduce(DataFrame.unionByName, counts).withColumn("run_id", F.lit(run_id))
 
 
 def latest_run_reader(spark: SparkSession, root: str, table: str = "high_risk") -> DataFrame:
-    """Write two runs, start a third that never writes its manifest, and read `table`
-    from the newest complete one."""
-    out = _work_folder(spark, "reports")
-    tables = _attrition_tables(spark, root)
-    runs.write_run(spark, tables, out, "attrition")
-    newest = runs.write_run(spark, tables, out, "attrition")
-    unfinished = runs.new_run_id()
-    tables[table].write.parquet(f"{out}/attrition/{table}/run_id={unfinished}")
-    df = runs.read_latest(spark, out, "attrition", table)
-    return df.withColumn("expected_run", F.col("run_id") == F.lit(newest))
+    """Read `table` from the newest complete attrition run; the first call writes one if there is none."""
+    out = result_folder(spark, root, "runs")
+    if not exists(spark, f"{out}/attrition/_manifest"):
+        runs.write_run(spark, _attrition_tables(spark, root), out, "attrition")
+    return runs.read_latest(spark, out, "attrition", table)
 
 
 def attrition_summary_document(spark: SparkSession, root: str) -> DataFrame:
@@ -55,13 +48,13 @@ def attrition_summary_document(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_result_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the cleaned employee table as CSV and read it back."""
-    out = _work_folder(spark, "export") + "/employees_clean"
+    out = new_folder(spark, "export") + "/employees_clean"
     runs.export_csv(employee_cleaning(spark, root), out)
     return spark.read.option("header", True).csv(out)
 
 
 def employee_extract_validation(spark: SparkSession, root: str) -> DataFrame:
     validated = runs.validate_extract(runs.read_extract(spark, root))
-    out = _work_folder(spark, "validated")
+    out = new_folder(spark, "validated")
     runs.write_validated(validated, f"{out}/accepted", f"{out}/quarantine")
     return validated.select("record_id", "company_id", "employee_id", "accepted", "reject_reason")

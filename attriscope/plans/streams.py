@@ -7,35 +7,20 @@ have been merged.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.current import CURRENT_SUMMARY_COLUMNS
-from ..session import checkpoint_dir
+from ..sources.folders import is_folder, new_folder
+from ..sources.tables import table_path
 from ..streaming.current_stream import run_current_stream
 
 
-def _work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's checkpoint folder.
-
-    Without a configured checkpoint folder (a local session) a temporary folder
-    is created and registered as the checkpoint folder.
-    """
-    base = checkpoint_dir(spark)
-    if base is None:
-        base = tempfile.mkdtemp(prefix="attriscope-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def _stream(spark: SparkSession, root: str, name: str):
-    work = _work_folder(spark, name)
-    source = root if os.path.isdir(root) or "://" in root else os.path.dirname(root)
-    store, _ = run_current_stream(spark, source, f"{work}/store", f"{work}/checkpoint")
+    work = new_folder(spark, name)
+    path = table_path(spark, root, "employee_records")
+    # A file source watches a folder: the table's own, or for a single file the one around it.
+    source, glob = (path, None) if is_folder(spark, path) else path.rsplit("/", 1)
+    store, _ = run_current_stream(spark, source, f"{work}/store", f"{work}/checkpoint", glob)
     return store
 
 

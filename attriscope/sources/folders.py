@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,29 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def result_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where results computed from the tables under `root` persist: in the session's warehouse folder."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/attriscope/{source}/{name}"
+
+
+def _status(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(target) if store.exists(target) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the store that it names."""
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
 def keep(df: DataFrame, name: str = "step") -> DataFrame:
     """Write `df` to the shared folder and read it back.
 

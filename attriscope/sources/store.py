@@ -96,6 +96,16 @@ class CurrentEmployeeStore:
         c = self.latest()
         return self._read(c["scores"], "scores")
 
+    def merge_new(self, records: DataFrame) -> None:
+        """Merge the records that no earlier merge has seen; without any, the table stays as it is."""
+        state = self.state()
+        if state is not None:
+            seen = state.select(*cur.KEY, F.explode("record_ids").alias("record_id"))
+            records = cur.keyed_records(records).join(seen, [*cur.KEY, "record_id"], "left_anti")
+            if records.isEmpty():
+                return
+        self.merge(records, uuid.uuid4().hex)
+
     # -- merge ---------------------------------------------------------------------
     def merge(self, records: DataFrame, batch_id: str) -> int:
         """Merge a batch of employee records; returns the committed version."""

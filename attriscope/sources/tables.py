@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import SCHEMAS
+from .folders import exists
+from .schemas import EMPLOYEE_REQUIRED, SCHEMAS
+
+
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a table under `root` (a folder or a single file)."""
+    found = [path for path in (f"{root}/{name}.{fmt}", f"{root}/{name}") if exists(spark, path)]
+    if not found:
+        raise ValueError(f"no {fmt} table {name} in {root}")
+    return found[0]
 
 
-def table_path(root: str, name: str) -> str:
-    """Parquet location of a table under `root` (a folder or a single file)."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    return candidate if "://" in root or os.path.exists(candidate) else os.path.join(root, name)
+# Columns without which a table can't be used; all others may be absent and are null then.
+REQUIRED = {
+    "employee_records": EMPLOYEE_REQUIRED,
+    "business_monthly": ["company_id", "month", "seq"],
+    "financial_monthly": ["company_id", "month", "seq"],
+    "companies": ["company_id"],
+    "department_policy": ["department"],
+}
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table and conform it to its declared schema.
 
-    Parquet keeps its physical types, so columns are selected and cast by name;
-    CSV is read with the declared schema directly (no inference).
+    Columns are taken by name in any order. Text that isn't a value of a column's
+    type becomes null. Fails if a required column is missing.
     """
-    schema = SCHEMAS[name]
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(table_path(root, name))
-    raw = spark.read.parquet(table_path(root, name))
-    present = set(raw.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return raw.select(*cols)
+    path = table_path(spark, root, name, fmt)
+    raw = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+    missing = [c for c in REQUIRED[name] if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{name} lacks required columns: {missing}")
+    types = dict(raw.dtypes)
+    return raw.select(*[
+        (F.lit(None).cast(f.dataType) if f.name not in types else
+         F.col(f.name).try_cast(f.dataType) if types[f.name] == "string" else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in SCHEMAS[name].fields])

@@ -17,17 +17,24 @@ from ..sources.store import CurrentEmployeeStore
 
 
 def run_current_stream(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
-                       glob: str = "employee_records*.parquet", max_files_per_trigger: int | None = None,
+                       glob: str | None = None, max_files_per_trigger: int | None = None,
                        available_now: bool = True):
-    """Process the files available under `source_dir` into the store, then stop."""
+    """Process the files available under `source_dir` into the store, then stop.
+
+    Batches are named by the stream's own id, which its checkpoint keeps, and their
+    epoch, so a stream with a new checkpoint adds its records to an existing store.
+    """
     store = CurrentEmployeeStore(spark, store_root)
-    reader = spark.readStream.schema(EMPLOYEE_RECORDS).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(EMPLOYEE_RECORDS)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
     def merge_batch(batch_df, epoch_id):
-        store.merge(batch_df, f"epoch-{epoch_id}")
+        stream_id = batch_df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.merge(batch_df, f"{stream_id}-{epoch_id}")
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
