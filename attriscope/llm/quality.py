@@ -74,7 +74,10 @@ class RuleModel:
 
     def score(self) -> Column:
         terms = [holds(rule) * F.lit(weight) for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-functools.reduce(operator.add, terms, F.lit(self.base))))
+        score = 1 / (1 + F.exp(-functools.reduce(operator.add, terms, F.lit(self.base))))
+        # The row id holds for every row. It keeps Spark from moving a filter on the score below the
+        # statistics, where each rule would compute them anew.
+        return F.when(F.monotonically_increasing_id() >= 0, score)
 
 
 def fit_rules(labelled: DataFrame, label: str = "quality", sample_rows: int = SAMPLE_ROWS, trees: int = 30, depth: int = 3,
