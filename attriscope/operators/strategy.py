@@ -140,6 +140,13 @@ def strategy_overview(plan: DataFrame, cash: DataFrame) -> DataFrame:
                       "cash_status")
 
 
+def cost_by_department(plan: DataFrame) -> DataFrame:
+    """Cost and remaining gap days per company department; a null department is a row of its own."""
+    return plan.groupBy("company_id", "department").agg(
+        F.count(F.lit(1)).alias("positions"), rnd(F.sum("strategy_cost"), 2).alias("total_cost"),
+        F.sum("resource_gap_days").cast("long").alias("remaining_gap_days"))
+
+
 def strategy_share(plan: DataFrame) -> DataFrame:
     counts = plan.groupBy("company_id", "selected_strategy").agg(F.count(F.lit(1)).alias("positions"))
     # The window runs over at most three aggregated rows per company.

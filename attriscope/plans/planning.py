@@ -146,3 +146,8 @@ def strategy_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_share(spark: SparkSession, root: str) -> DataFrame:
     return strategy.strategy_share(planning(spark, root)["backfill"])
+
+
+def backfill_cost_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """What backfilling costs each company department, and the gap days that remain."""
+    return strategy.cost_by_department(planning(spark, root)["backfill"])

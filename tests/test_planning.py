@@ -139,3 +139,11 @@ def test_series_gaps_counts_repeats_and_missing(spark):
     assert (r["rows"], r["first_month"], r["last_month"], r["distinct_months"]) == (4, "2024-01", "2024-05", 3)
     assert (r["repeated_months"], r["missing_months"], r["bad_months"]) == (1, 2, 0)
     assert out[2]["bad_months"] == 1
+
+
+def test_backfill_costs_add_up_by_department(spark):
+    from attriscope.operators.strategy import cost_by_department
+    plan = spark.createDataFrame([(1, "HR", 10.25, 3), (1, "HR", 5.5, 0), (1, None, 1.0, 7), (2, "HR", 2.0, 1)],
+                                 "company_id long, department string, strategy_cost double, resource_gap_days int")
+    assert {tuple(r) for r in cost_by_department(plan).collect()} == {
+        (1, "HR", 2, 15.75, 3), (1, None, 1, 1.0, 7), (2, "HR", 1, 2.0, 1)}
