@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, current, risk
+from ..operators import cleaning, current, growth, hiring, risk, schedule, strategy
 from ..sources.tables import read_table
 
 # Planning date and seed of the standard run.
@@ -83,6 +83,10 @@ class Workspace:
         """Active cleaned employees: the population that is scored and planned for."""
         return self.employees.where(F.col("status") == "Active")
 
+    @cached_property
+    def planning(self) -> Planning:
+        return Planning(self)
+
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
     key = (spark.sparkContext.applicationId, root)
@@ -92,36 +96,79 @@ def workspace(spark: SparkSession, root: str) -> Workspace:
     return ws
 
 
-def _planning(ws: Workspace):
-    """Intermediate planning tables of a workspace, built once and persisted."""
-    cache = ws.__dict__.setdefault("_planning", {})
-    if cache:
-        return cache
-    from ..operators import growth, hiring, schedule, strategy
-
-    def keep(df):
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-    cache["rates"] = keep(hiring.department_growth_rates(ws.active, ws.business, ws.policy))
-    cache["replacements"] = keep(hiring.replacement_positions(ws.active, cache["rates"], ws.policy, ws.as_of))
-    cache["growth_positions"] = hiring.growth_positions(cache["rates"], ws.policy, ws.as_of)
-    cache["plan"] = keep(hiring.hiring_plan(cache["replacements"], cache["growth_positions"], cache["rates"]))
-    departures = cache["replacements"].select(
-        "company_id", F.col("position_id").alias("employee_id"), "department", "departure_date")
-    cache["schedule"] = keep(schedule.zero_gap_schedule(departures, ws.policy, ws.as_of))
-    cache["cash"] = keep(strategy.cash_health(ws.financial, ws.companies))
-    cache["priority"] = strategy.replacement_priority(cache["replacements"], ws.employees, ws.seed)
-    cache["choice"] = keep(strategy.choose_strategy(cache["priority"], ws.policy, cache["cash"]))
-    cache["backfill"] = strategy.backfill_plan(cache["choice"], ws.as_of)
-    cache["health"] = keep(growth.financial_health(ws.financial))
-    cache["forecast"] = keep(growth.growth_forecast(ws.business, ws.financial, cache["health"]))
-    cache["performance"] = keep(growth.department_performance(ws.active))
-    cache["signals"] = growth.business_signals(ws.business, ws.financial, cache["health"])
-    cache["multipliers"] = keep(growth.department_multipliers(cache["performance"], cache["signals"]))
-    cache["budget"] = keep(growth.hiring_budget(ws.financial))
-    cache["growth_plan"] = keep(growth.growth_plan(cache["multipliers"], cache["forecast"], ws.policy))
-    return cache
-
-
-def planning(spark: SparkSession, root: str) -> dict:
-    return _planning(workspace(spark, root))
+class Planning:
+    """Planning tables of a workspace. Each is built, with what it rests on, when it is first asked for."""
+
+    def __init__(self, ws: Workspace):
+        self.ws = ws
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return _shared(hiring.department_growth_rates(self.ws.active, self.ws.business, self.ws.policy))
+
+    @cached_property
+    def replacements(self) -> DataFrame:
+        return _shared(hiring.replacement_positions(self.ws.active, self.rates, self.ws.policy, self.ws.as_of))
+
+    @cached_property
+    def growth_positions(self) -> DataFrame:
+        return hiring.growth_positions(self.rates, self.ws.policy, self.ws.as_of)
+
+    @cached_property
+    def plan(self) -> DataFrame:
+        return _shared(hiring.hiring_plan(self.replacements, self.growth_positions, self.rates))
+
+    @cached_property
+    def schedule(self) -> DataFrame:
+        departures = self.replacements.select(
+            "company_id", F.col("position_id").alias("employee_id"), "department", "departure_date")
+        return _shared(schedule.zero_gap_schedule(departures, self.ws.policy, self.ws.as_of))
+
+    @cached_property
+    def cash(self) -> DataFrame:
+        return _shared(strategy.cash_health(self.ws.financial, self.ws.companies))
+
+    @cached_property
+    def priority(self) -> DataFrame:
+        return strategy.replacement_priority(self.replacements, self.ws.employees, self.ws.seed)
+
+    @cached_property
+    def choice(self) -> DataFrame:
+        return _shared(strategy.choose_strategy(self.priority, self.ws.policy, self.cash))
+
+    @cached_property
+    def backfill(self) -> DataFrame:
+        return strategy.backfill_plan(self.choice, self.ws.as_of)
+
+    @cached_property
+    def health(self) -> DataFrame:
+        return _shared(growth.financial_health(self.ws.financial))
+
+    @cached_property
+    def forecast(self) -> DataFrame:
+        return _shared(growth.growth_forecast(self.ws.business, self.ws.financial, self.health))
+
+    @cached_property
+    def performance(self) -> DataFrame:
+        return _shared(growth.department_performance(self.ws.active))
+
+    @cached_property
+    def multipliers(self) -> DataFrame:
+        signals = growth.business_signals(self.ws.business, self.ws.financial, self.health)
+        return _shared(growth.department_multipliers(self.performance, signals))
+
+    @cached_property
+    def budget(self) -> DataFrame:
+        return _shared(growth.hiring_budget(self.ws.financial))
+
+    @cached_property
+    def growth_plan(self) -> DataFrame:
+        return _shared(growth.growth_plan(self.multipliers, self.forecast, self.ws.policy))
+
+
+def _shared(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def planning(spark: SparkSession, root: str) -> Planning:
+    return workspace(spark, root).planning

@@ -10,24 +10,24 @@ from .context import planning, workspace
 
 
 def financial_health(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["health"]
+    return planning(spark, root).health
 
 
 def growth_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["forecast"]
+    return planning(spark, root).forecast
 
 
 def department_performance(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["performance"]
+    return planning(spark, root).performance
 
 
 def department_multipliers(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["multipliers"].select(
+    return planning(spark, root).multipliers.select(
         "company_id", "department", "factor_a", "factor_b", "multiplier", "band")
 
 
 def hiring_budget(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["budget"]
+    return planning(spark, root).budget
 
 
 def growth_budget_run(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def growth_budget_run(spark: SparkSession, root: str) -> DataFrame:
 
     Only companies that hire have rows in any of the three.
     """
-    plan = planning(spark, root)["growth_plan"].drop("band")
+    plan = planning(spark, root).growth_plan.drop("band")
     hiring = plan.select("company_id").distinct()
     return stored_run(spark, root, "growth", {
         "plan": plan, "financial_summary": budget_feasibility(spark, root).join(hiring, "company_id", "left_semi"),
@@ -44,16 +44,16 @@ def growth_budget_run(spark: SparkSession, root: str) -> DataFrame:
 
 def budget_feasibility(spark: SparkSession, root: str) -> DataFrame:
     p = planning(spark, root)
-    return growth.budget_feasibility(p["growth_plan"], p["budget"], p["health"], p["forecast"])
+    return growth.budget_feasibility(p.growth_plan, p.budget, p.health, p.forecast)
 
 
 def top_departments(spark: SparkSession, root: str) -> DataFrame:
-    return growth.top_departments(planning(spark, root)["multipliers"])
+    return growth.top_departments(planning(spark, root).multipliers)
 
 
 def company_health_ranking(spark: SparkSession, root: str) -> DataFrame:
     p = planning(spark, root)
-    return growth.company_health_ranking(p["health"], p["forecast"], workspace(spark, root).companies)
+    return growth.company_health_ranking(p.health, p.forecast, workspace(spark, root).companies)
 
 
 def monthly_series_gaps(spark: SparkSession, root: str) -> DataFrame:

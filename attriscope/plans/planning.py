@@ -12,73 +12,73 @@ from .profiling import notice_statistics
 
 
 def department_growth_rates(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["rates"].select(
+    return planning(spark, root).rates.select(
         "company_id", "department", "active_headcount", "revenue_growth", "growth_factor", "growth_rate",
         "high_growth")
 
 
 def replacement_positions(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["replacements"].select(*hiring.PLAN_COLUMNS)
+    return planning(spark, root).replacements.select(*hiring.PLAN_COLUMNS)
 
 
 def growth_positions(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["growth_positions"].select(*hiring.PLAN_COLUMNS)
+    return planning(spark, root).growth_positions.select(*hiring.PLAN_COLUMNS)
 
 
 def hiring_plan_run(spark: SparkSession, root: str) -> DataFrame:
     """Write the plan, its executive summary and notice statistics as a run; return the plan."""
-    plan = planning(spark, root)["plan"].select(*hiring.PLAN_COLUMNS, "dept_growth_rate")
+    plan = planning(spark, root).plan.select(*hiring.PLAN_COLUMNS, "dept_growth_rate")
     return stored_run(spark, root, "hiring_plan", {
         "plan": plan, "executive_summary": executive_summary(spark, root),
         "notice_statistics": notice_statistics(spark, root)}, "plan")
 
 
 def plan_triage(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.triage(planning(spark, root)["plan"]).select("company_id", "position_id", "triage")
+    return hiring.triage(planning(spark, root).plan).select("company_id", "position_id", "triage")
 
 
 def at_risk_plan_pairing(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.at_risk_plan_pairing(workspace(spark, root).active, planning(spark, root)["plan"])
+    return hiring.at_risk_plan_pairing(workspace(spark, root).active, planning(spark, root).plan)
 
 
 def hiring_volume_by_horizon(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.hiring_volume_by_horizon(planning(spark, root)["plan"])
+    return hiring.hiring_volume_by_horizon(planning(spark, root).plan)
 
 
 def hiring_volume(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.hiring_volume(planning(spark, root)["plan"])
+    return hiring.hiring_volume(planning(spark, root).plan)
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     p = planning(spark, root)
-    return hiring.executive_summary(p["plan"], workspace(spark, root).active, p["rates"])
+    return hiring.executive_summary(p.plan, workspace(spark, root).active, p.rates)
 
 
 def plan_department_stats(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.plan_department_stats(planning(spark, root)["plan"])
+    return hiring.plan_department_stats(planning(spark, root).plan)
 
 
 def plan_overview(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.plan_overview(planning(spark, root)["plan"])
+    return hiring.plan_overview(planning(spark, root).plan)
 
 
 def plan_impact(spark: SparkSession, root: str, cost_per_hire: int = 5000) -> DataFrame:
-    return hiring.plan_impact(planning(spark, root)["plan"], cost_per_hire)
+    return hiring.plan_impact(planning(spark, root).plan, cost_per_hire)
 
 
 def plan_filter(spark: SparkSession, root: str, department: str | None = "Engineering",
                 hiring_type: str | None = None, priority: str | None = None,
                 horizon: str | None = "quarter") -> DataFrame:
-    rows = hiring.filter_plan(planning(spark, root)["plan"], department, hiring_type, priority, horizon)
+    rows = hiring.filter_plan(planning(spark, root).plan, department, hiring_type, priority, horizon)
     return rows.select("company_id", "position_id", "department", "hiring_type", "priority", "days_from_today")
 
 
 def urgent_actions(spark: SparkSession, root: str, within_days: int = 7) -> DataFrame:
-    return hiring.urgent_actions(planning(spark, root)["plan"], within_days)
+    return hiring.urgent_actions(planning(spark, root).plan, within_days)
 
 
 def timeline_order(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.timeline_order(planning(spark, root)["plan"])
+    return hiring.timeline_order(planning(spark, root).plan)
 
 
 def zero_gap_schedule_run(spark: SparkSession, root: str, within_days: int = 7) -> DataFrame:
@@ -86,7 +86,7 @@ def zero_gap_schedule_run(spark: SparkSession, root: str, within_days: int = 7)
 
     Fails when there is no departure to plan for.
     """
-    timeline = planning(spark, root)["schedule"]
+    timeline = planning(spark, root).schedule
     if timeline.isEmpty():
         raise ValueError("no planned departures to schedule replacements for")
     return stored_run(spark, root, "schedule", {
@@ -95,42 +95,42 @@ def zero_gap_schedule_run(spark: SparkSession, root: str, within_days: int = 7)
 
 
 def schedule_overview(spark: SparkSession, root: str) -> DataFrame:
-    return schedule.schedule_overview(planning(spark, root)["schedule"])
+    return schedule.schedule_overview(planning(spark, root).schedule)
 
 
 def schedule_by_department(spark: SparkSession, root: str) -> DataFrame:
-    return schedule.schedule_by_department(planning(spark, root)["schedule"])
+    return schedule.schedule_by_department(planning(spark, root).schedule)
 
 
 def hiring_milestones(spark: SparkSession, root: str) -> DataFrame:
-    return schedule.milestones(planning(spark, root)["schedule"])
+    return schedule.milestones(planning(spark, root).schedule)
 
 
 def schedule_filter(spark: SparkSession, root: str, department: str | None = "Engineering",
                     urgency: str | None = "This Month") -> DataFrame:
-    rows = schedule.filter_schedule(planning(spark, root)["schedule"], department, urgency)
+    rows = schedule.filter_schedule(planning(spark, root).schedule, department, urgency)
     return rows.select("company_id", "employee_id", "department", "days_until_action", "urgency")
 
 
 def cash_health(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["cash"]
+    return planning(spark, root).cash
 
 
 def replacement_priority(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["priority"].select(
+    return planning(spark, root).priority.select(
         "company_id", "employee_id", "performance_used", "manager_rating_used", "team_size_used",
         "experience_used", "priority_score", "priority_level")
 
 
 def strategy_choice(spark: SparkSession, root: str) -> DataFrame:
-    return planning(spark, root)["choice"].select(
+    return planning(spark, root).choice.select(
         "company_id", "employee_id", "daily_rate", "selected_strategy", "strategy_cost", "strategy_gap_days",
         "days_earlier", "selection_reason")
 
 
 def backfill_strategy_run(spark: SparkSession, root: str, within_days: int = 14) -> DataFrame:
     """Write the backfill plan, its summary and the actions due soon as a run; return the plan."""
-    plan = planning(spark, root)["backfill"].select(
+    plan = planning(spark, root).backfill.select(
         "company_id", "employee_id", "priority_level", "selected_strategy", "strategy_cost", "departure_date",
         "optimized_hiring_start", "new_employee_ready", "resource_gap_days", "gap_eliminated",
         "days_until_action", "action_status")
@@ -141,13 +141,13 @@ def backfill_strategy_run(spark: SparkSession, root: str, within_days: int = 14)
 
 def strategy_overview(spark: SparkSession, root: str) -> DataFrame:
     p = planning(spark, root)
-    return strategy.strategy_overview(p["backfill"], p["cash"])
+    return strategy.strategy_overview(p.backfill, p.cash)
 
 
 def strategy_share(spark: SparkSession, root: str) -> DataFrame:
-    return strategy.strategy_share(planning(spark, root)["backfill"])
+    return strategy.strategy_share(planning(spark, root).backfill)
 
 
 def backfill_cost_by_department(spark: SparkSession, root: str) -> DataFrame:
     """What backfilling costs each company department, and the gap days that remain."""
-    return strategy.cost_by_department(planning(spark, root)["backfill"])
+    return strategy.cost_by_department(planning(spark, root).backfill)

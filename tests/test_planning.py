@@ -147,3 +147,10 @@ def test_backfill_costs_add_up_by_department(spark):
                                  "company_id long, department string, strategy_cost double, resource_gap_days int")
     assert {tuple(r) for r in cost_by_department(plan).collect()} == {
         (1, "HR", 2, 15.75, 3), (1, None, 1, 1.0, 7), (2, "HR", 1, 2.0, 1)}
+
+
+def test_financial_health_needs_only_the_financial_series(spark, small_root, scratch):
+    from attriscope.plans import finance
+    series = spark.read.parquet(f"{small_root}/financial_monthly.parquet")
+    series.write.parquet(f"{scratch}/financial_monthly.parquet")
+    assert finance.financial_health(spark, scratch).count() == series.select("company_id").distinct().count()
