@@ -24,6 +24,8 @@ from .words import BYTE_VALUES, mix, text_bytes, text_slices
 
 ANCHOR = 48
 GROUP_BLOCK = 8192
+# Bytes of text hashed at once: few enough for the arrays to stay in a processor's cache.
+HASHED_BYTES = 64 << 10
 _BETWEEN = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -130,7 +132,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", HASHED_BYTES):
                 text, place, seed, context = anchors(part.column("text"), length)
                 size = np.diff(text_bytes(part.column("text"))[1])[text]
                 yield pa.RecordBatch.from_arrays([
