@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
