@@ -23,7 +23,10 @@ from .components import connected_components
 from .tiles import Forest, comparable, into_tiles, whole_tiles
 from .words import mix
 
-TABLES, PROBES, CELL_WIDTH = 10, 2, 1.0
+# Of pairs with a cosine of exactly 0.9, 0.1 % meet in no cell of these; of closer ones, fewer.
+TABLES, PROBES, CELL_WIDTH = 16, 4, 1.0
+# Each vector is shuffled once for each of its cells, so only the cells of a few tables are on disk at a time.
+TABLES_AT_ONCE = 2
 _TABLE_SHIFT = np.uint64(57)
 
 
@@ -96,13 +99,16 @@ def _close_pairs(unit: np.ndarray, side: np.ndarray, starts: np.ndarray, similar
 
 
 def _met_here(pairs: np.ndarray, keys: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    """The pairs for which this is the lowest cell they share, so that each pair counts once."""
+    """The pairs for which this is the lowest cell they share, so that each pair counts once.
+
+    Cells of earlier tables are lower, so `keys` may leave out those of later tables.
+    """
     kept = []
     for at in range(0, len(pairs), 20_000):
         part = pairs[at:at + 20_000]
         x, y = keys[part[:, 0]], keys[part[:, 1]]
         same = x[:, :, :, None] == y[:, :, None, :]
-        lowest = np.where(same, x[:, :, :, None], np.iinfo(np.int64).max).reshape(len(part), -1).min(1)
+        lowest = np.where(same, x[:, :, :, None], np.iinfo(np.uint64).max).reshape(len(part), -1).min(1)
         kept.append(part[lowest == cell[part[:, 0]]])
     return np.concatenate(kept) if kept else pairs
 
@@ -118,7 +124,8 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = TABL
     do vectors of different lengths. Other columns are ignored; an empty table gives
     an empty table. Rows that repeat a vec_id count as separate vectors.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    vector_type = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = vectors.select("vec_id", F.col("embedding").cast(vector_type).alias("embedding"))
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("embedding", lambda x: x != 0)
     usable = rows.where(F.coalesce(fine, F.lit(False)))
@@ -139,9 +146,11 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = TABL
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_tiles(batches):
             unit, side = _units(table.column("embedding")), table.column("side").to_numpy()
-            keys = np.asarray(table.column("keys").combine_chunks().flatten()).reshape(len(unit), tables, -1)
+            keys = np.asarray(table.column("keys").combine_chunks().flatten()).view(np.uint64) \
+                .reshape(len(unit), -1, 1 + probes)
+            cell = table.column("cell").to_numpy().view(np.uint64)
             kind, copies = table.column("kind").to_numpy(), table.column("copies").to_numpy()
-            pairs = _met_here(_close_pairs(unit, side, starts, similarity), keys, table.column("cell").to_numpy())
+            pairs = _met_here(_close_pairs(unit, side, starts, similarity), keys, cell)
             links = np.bincount(pairs[:, 0], copies[pairs[:, 1]], len(unit)) \
                 + np.bincount(pairs[:, 1], copies[pairs[:, 0]], len(unit))
             forest, linked = Forest(len(unit)), np.flatnonzero(links)
@@ -154,10 +163,15 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = TABL
                 pa.array(np.concatenate([links[linked].astype(np.int64), np.zeros(len(joins), np.int64)]))],
                 names=["a", "b", "links"])
 
-    placed = kinds.select("embedding", "kind", "copies") \
-        .mapInArrow(cells, "embedding array<double>, kind long, copies long, keys array<long>") \
-        .withColumn("cell", F.explode("keys"))
-    found = keep(into_tiles(placed, "cell", "kind").mapInArrow(compare, "a long, b long, links long"), "links")
+    keyed = keep(kinds.select("embedding", "kind", "copies").mapInArrow(
+        cells, f"embedding {vector_type}, kind long, copies long, keys array<long>"), "cells")
+    found = None
+    for first in range(0, tables, TABLES_AT_ONCE):
+        start, end = (t * (1 + probes) for t in (first, min(first + TABLES_AT_ONCE, tables)))
+        placed = keyed.withColumns({"keys": F.slice("keys", 1, end),
+                                    "cell": F.explode(F.slice("keys", start + 1, end - start))})
+        links = keep(into_tiles(placed, "cell", "kind").mapInArrow(compare, "a long, b long, links long"), "links")
+        found = links if found is None else found.union(links)
     components = connected_components(found.where("a <> b").select("a", "b"))
     counts = found.groupBy(F.col("a").alias("kind")).agg(F.sum("links").alias("links"))
     known = kinds.join(counts, "kind", "left").join(components.withColumnRenamed("node", "kind"), "kind", "left") \

@@ -82,6 +82,20 @@ def test_vectors_link_as_all_pairs_tell(spark):
     assert lattice.link_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_just_above_the_threshold_link(spark):
+    draw = np.random.default_rng(5)
+    base, other = draw.standard_normal((2, 2000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    other -= (other * base).sum(1)[:, None] * base
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    cosine = draw.uniform(0.9001, 0.92, (2000, 1))
+    rows = np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * other])
+    close = rows @ rows.T >= 0.9
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    found = sum(r.n_links for r in lattice.link_vectors(table).collect())
+    assert 0.998 * (close.sum() - len(rows)) <= found <= close.sum() - len(rows)
+
+
 def test_each_pair_of_a_large_group_counts_once(spark):
     draw = np.random.default_rng(4)
     rows = (np.ones(16) + 0.01 * draw.standard_normal((1300, 16))).tolist()
