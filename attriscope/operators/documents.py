@@ -7,9 +7,11 @@ first part also holds everything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import join_dimension
+from ..functions.ranking import global_row_number
 from . import attrition_reports as reports
 
 PART_SIZE = 1000
@@ -20,8 +22,15 @@ def summary_document(est: DataFrame, run_id: str, part_size: int = PART_SIZE) ->
     overview = reports.risk_overview(est)
     overview = overview.select("company_id", F.lit(0).cast("long").alias("part"),
                                F.struct(*[c for c in overview.columns if c != "company_id"]).alias("overview"))
-    ranked = Window.partitionBy("company_id").orderBy(F.col("attrition_probability").desc(), F.col("employee_id"))
-    high = est.where(F.col("risk_category") == "High").withColumn("_rank", F.row_number().over(ranked) - 1)
+    # Numbered over all companies, so that a company's list may lie in many tasks.
+    high = global_row_number(
+        est.where(F.col("risk_category") == "High").select(
+            "company_id", "employee_id", "name", "department", "attrition_probability", "departure_date",
+            "predicted_notice_days"),
+        [F.col("company_id").asc(), F.col("attrition_probability").desc(), F.col("employee_id").asc()], "_row")
+    starts = high.groupBy(F.col("company_id").alias("_company")).agg(F.min("_row").alias("_first"))
+    high = join_dimension(high, starts, F.col("company_id").eqNullSafe(F.col("_company"))) \
+        .withColumn("_rank", F.col("_row") - F.col("_first"))
     listed = high.groupBy("company_id", F.expr(f"_rank div {part_size}").alias("part")).agg(
         F.sort_array(F.collect_list(F.struct(
             "_rank", "employee_id", "name", "department", "attrition_probability", "departure_date",

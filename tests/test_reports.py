@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from attriscope.operators.documents import summary_document
 from attriscope.sources import reports
 from attriscope.streaming.current_stream import run_current_stream
 
@@ -22,6 +23,22 @@ def test_latest_run_skips_runs_without_manifest(spark, scratch):
         reports.read_latest(spark, scratch, "stage", "missing")
 
 
+def test_summary_lists_a_large_company_without_one_task_for_it(spark):
+    people = [(c, f"E{i:04}", "n", "HR", i % 7 / 10, None, 30, 10, "High" if i % 3 else "Low")
+              for c, count in ((1, 5), (2, 900), (None, 40)) for i in range(count)]
+    est = spark.createDataFrame(people, "company_id long, employee_id string, name string, department string, "
+                                "attrition_probability double, departure_date date, predicted_notice_days int, "
+                                "lead_time_days int, risk_category string")
+    doc = summary_document(est, "run", part_size=100)
+    assert "row_number" not in doc._jdf.queryExecution().optimizedPlan().toString()
+    parts = {(r.company_id, r.part): [x.employee_id for x in r.high_risk] for r in doc.collect() if r.high_risk}
+    for company in (1, 2, None):
+        listed = [x for part in sorted(p for c, p in parts if c == company) for x in parts[company, part]]
+        high = sorted((-p[4], p[1]) for p in people if p[0] == company and p[8] == "High")
+        assert listed == [e for _, e in high]
+    assert [len(parts[2, part]) for part in range(6)] == [100] * 6
+
+
 def test_validation_reasons_in_order(spark):
     # Invented records, made up for this test.
     rows = [record(1, 1, " ", status="Bogus", department=None),
