@@ -54,31 +54,28 @@ def url_tokens() -> Column:
                                      named("field", fields)))
 
 
-def telling_tokens(labelled: DataFrame, size: int, min_support: float) -> list[str]:
-    """The `size` frequent tokens whose URLs lean most to one verdict.
+def frequent_tokens(labelled: DataFrame, min_support: float) -> list[str]:
+    """The tokens that at least a share of `min_support` of the labelled URLs hold.
 
-    This bounds what mining can produce: at most 2 ** size token combinations.
+    Their number is at most that of the tokens of an average URL divided by `min_support`.
     """
-    total, blocked = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    if not total:
-        return []
-    lean = F.abs(F.sum("blocked") - F.count(F.lit(1)) * (blocked / total))
-    found = labelled.select("blocked", F.explode("tokens").alias("token")).groupBy("token") \
-        .agg(F.count(F.lit(1)).alias("n"), lean.alias("lean")).where(F.col("n") >= min_support * total)
-    return [r.token for r in found.orderBy(F.desc("lean"), "token").limit(size).collect()]
+    total = labelled.count()
+    found = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    return sorted(r.token for r in found.where(F.col("count") >= min_support * total).collect())
 
 
 def mine_rules(labelled: DataFrame, tokens: list[str], min_support: float, min_confidence: float) -> DataFrame:
     """(rule, antecedent, verdict, confidence, support) mined from labelled URLs.
 
-    A rule goes if leaving out one of its tokens gives a rule for the same verdict
-    that is as sure.
+    Rules no surer than the verdict's share of all labelled URLs say nothing and don't
+    count. A rule goes if leaving out one of its tokens gives a rule for the same
+    verdict that is as sure.
     """
     verdict = F.when(F.col("blocked") == 1, "verdict:block").otherwise("verdict:allow")
     baskets = labelled.select(F.array_append(F.array_intersect("tokens", F.array(*map(F.lit, tokens))), verdict)
                               .alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = keep(model.associationRules.where(F.col("consequent")[0].startswith("verdict:")).select(
+    rules = keep(model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & (F.col("lift") > 1)).select(
         F.concat_ws(" ", F.array_sort("antecedent")).alias("rule"), F.array_sort("antecedent").alias("antecedent"),
         F.substring(F.col("consequent")[0], 9, 5).alias("verdict"), "confidence", "support"), "rules")
     shorter = rules.select("rule", "verdict", "confidence", F.explode("antecedent").alias("t"), "antecedent") \
@@ -103,8 +100,8 @@ def matched_verdicts(kinds: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.groupBy("held").agg(F.max_by("verdict", F.struct("confidence", "support", "verdict")).alias("mined"))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = CURATED_RULES, vocabulary: int = 12,
-               min_support: float = 0.01, min_confidence: float = 0.8, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = CURATED_RULES, min_support: float = 0.01,
+               min_confidence: float = 0.8, default: str = "allow") -> DataFrame:
     """Add host, path, rule (the curated rule or null) and verdict (allow or block).
 
     Needs the column url; other columns pass through, but for host, path, rule and
@@ -117,13 +114,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = CURATED_RULES, v
         .withColumns({"rule": rule, "verdict": verdict})
     labelled = parsed.where("verdict is not null") \
         .select((F.col("verdict") == "block").cast("int").alias("blocked"), url_tokens().alias("tokens"))
-    tokens = telling_tokens(labelled, vocabulary, min_support)
+    tokens = frequent_tokens(labelled, min_support)
     if not tokens:
         return parsed.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     held = F.array_sort(F.array_intersect(url_tokens(), F.array(*map(F.lit, tokens))))
     open_urls = parsed.withColumn("_held", held)
     kinds = open_urls.where("verdict is null").select(F.col("_held").alias("held")).distinct()
-    # At most 2 ** vocabulary token sets exist, whatever the number of pages.
-    mined = F.broadcast(matched_verdicts(kinds, mine_rules(labelled, tokens, min_support, min_confidence)))
+    # Written first, so that the join can split the pages of a very common token set.
+    mined = keep(matched_verdicts(kinds, mine_rules(labelled, tokens, min_support, min_confidence)), "verdicts")
     return open_urls.join(mined, F.col("_held") == F.col("held"), "left") \
         .withColumn("verdict", F.coalesce("verdict", "mined", F.lit(default))).drop("_held", "held", "mined")

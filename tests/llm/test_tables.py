@@ -30,6 +30,15 @@ def test_curated_rules_and_mined_verdicts(spark):
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_every_frequent_token_can_decide(spark):
+    urls = [f"http://shop.net/fr/a{i}" for i in range(15) for _ in range(20)] + ["http://shop.net/fr/rare"] * 10 \
+        + ["http://news.com/en/read"] * 310 + ["http://new.org/rare", "http://new.org/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r.verdict for r in url_rules.judge_urls(pages).collect()}
+    assert len(rows) == len(urls)
+    assert (rows[len(urls) - 2], rows[len(urls) - 1]) == ("block", "allow")
+
+
 def test_archives_come_back_from_any_split(spark):
     html = ["<p>a</p>", "é" * 5000, None, "", "<p>a</p>", "\r\n\r\nWARC/1.1\r\n", "z" * 300_000]
     rows = [(i, f"http://x/ä b\n{i}" if i else None, h) for i, h in enumerate(html)]
