@@ -19,6 +19,9 @@ from .words import inside, text_slices, windows, word_hashes
 
 # 1: the word counts; 0: it may differ. The first mask finds any five equal words in a row.
 MASKS = ["11111", "1101011", "11001101", "1010110001"]
+# Items of five to seven words may differ in one word, wherever it stands: one of these then still fits.
+SHORT_MASKS = ["1111", "11011", "10111", "11101"]
+SHORT_ITEM = range(5, 8)
 BLOCK_BYTES = 64 << 20
 
 
@@ -28,9 +31,13 @@ class Items:
     def __init__(self, ids: list[int | None], texts: list[str | None]):
         self.ids = ids
         self.words, self.bounds = word_hashes(pa.array(texts, pa.string()))
+        short = np.isin(np.diff(self.bounds), SHORT_ITEM)
+        self.masks = MASKS + SHORT_MASKS if short.any() else MASKS
         seeds = []
-        for n, mask in enumerate(MASKS):
+        for n, mask in enumerate(self.masks):
             start, item = inside(self.bounds, len(mask))
+            if n >= len(MASKS):
+                start, item = start[short[item]], item[short[item]]
             seeds.append((self.seeds(self.words, n)[start], start, item))
         hashes, starts, items = (np.concatenate(x) for x in zip(*seeds, strict=True))
         order = np.argsort(hashes, kind="stable")
@@ -38,17 +45,16 @@ class Items:
         self.sieve = np.zeros(1 << 22, bool)
         self.sieve[self.hashes & np.uint64(len(self.sieve) - 1)] = True
 
-    @staticmethod
-    def seeds(words: np.ndarray, n: int) -> np.ndarray:
+    def seeds(self, words: np.ndarray, n: int) -> np.ndarray:
         """Hashes of all windows of `words` under mask `n`."""
-        picks = [i for i, bit in enumerate(MASKS[n]) if bit == "1"]
+        picks = [i for i, bit in enumerate(self.masks[n]) if bit == "1"]
         return windows(words, picks) + np.uint64(n)
 
     def find(self, texts: pa.Array, least_words: int, similarity: float) -> list[tuple[int, int, int, float]]:
         """(text, item, words, similarity) of the best overlap of each text with each item."""
         words, bounds = word_hashes(texts)
         lines = []
-        for n, mask in enumerate(MASKS):
+        for n, mask in enumerate(self.masks):
             start, text = inside(bounds, len(mask))
             seeds = self.seeds(words, n)[start]
             near = np.flatnonzero(self.sieve[seeds & np.uint64(len(self.sieve) - 1)])

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from attriscope.llm import chat, decontaminate, quality, repeats
@@ -55,6 +56,14 @@ def test_leaks_are_found_despite_replaced_words(documents, spark):
     assert decontaminate.drop_leaked(documents(texts), benchmark.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("length", range(5, 13))
+def test_items_of_any_length_are_found_with_a_word_replaced(length):
+    item = [f"w{i}" for i in range(length)]
+    texts = [" ".join(["before", *item[:i], "other", *item[i + 1:], "after"]) for i in range(length)]
+    found = decontaminate.Items([0], [" ".join(item)]).find(pa.array([*texts, " ".join(item)]), 12, 0.8)
+    assert sorted(r[0] for r in found) == list(range(length + 1))
+
+
 def test_quality_rules_tell_shouting_from_prose(spark):
     draw = random.Random(3)
     rows = [(words(draw, 40).capitalize() + ".", 1) for _ in range(150)] \
