@@ -254,7 +254,15 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of linked ones, that with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id and repeated rows of a kept doc_id stay.
+    Rows that share a doc_id or have none are documents of their own: exactly one
+    row of each group stays, one without a doc_id only if the whole group has none.
     """
-    copies = link_documents(docs, n, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    linked = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent) \
+        .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    members = keep(linked.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    groups = members.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("first"),
+        F.count(F.lit(1)).alias("size")).where("size > 1")
+    copies = members.join(groups, "group").where("_row <> first").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)

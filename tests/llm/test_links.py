@@ -65,6 +65,14 @@ def test_one_document_of_each_group_stays(documents):
     assert jaccard.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (5, "A b c d e f"),
+            (5, "m n o p q r"), (None, "s t u v w x"), (9, "s t u v w x"), (8, "s t u v w x"), (None, None), (None, None)]
+    kept = jaccard.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, "a b c d e f"), (None, "g h i j k l"), (5, "m n o p q r"), (8, "s t u v w x"), (None, None), (None, None)], key=str)
+
+
 def test_vectors_link_as_all_pairs_tell(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((40, 32))
