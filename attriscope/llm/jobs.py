@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, decontaminate, jaccard, lattice, mixing, quality, repeats, sharding, url_rules, warc
+from . import chat, decontaminate, jaccard, lattice, mixing, quality, repeats, sharding, url_rules, warc, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def cut_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur anywhere else."""
     return repeats.cut_repeats(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the eight leading principal components, each scaled to unit variance."""
+    return whitening.whiten_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"))
