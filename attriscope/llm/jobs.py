@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, decontaminate, jaccard, lattice, mixing, quality, repeats, sharding, url_rules, warc, whitening
+from . import chat, decontaminate, jaccard, lattice, mixing, passages, quality, repeats, sharding, url_rules, warc, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def cut_passages(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every vector along the eight leading principal components, each scaled to unit variance."""
     return whitening.whiten_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+def cut_known_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the sequences of 13 words or more that a document with a smaller id holds."""
+    return passages.cut_known_words(_table(spark, root, "documents"))

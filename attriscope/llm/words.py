@@ -21,6 +21,8 @@ BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) +
 FOLDED = BYTE_VALUES.copy()
 FOLDED[65:91] = BYTE_VALUES[97:123]
 FOLDED[SPACES] = 0
+CASED = BYTE_VALUES.copy()
+CASED[SPACES] = 0
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[SPACES] = True
 _STEP = 4096
@@ -55,8 +57,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the index of its first word (and the total)."""
+def word_hashes(texts: pa.Array, values: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the index of its first word (and the total).
+
+    With `values` = CASED, upper and lower case differ.
+    """
     raw, offsets = text_bytes(texts)
     if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -70,10 +75,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), bounds
     first = starts[0]
     position = np.arange(first, len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
-    values = FOLDED[raw[first:]] * _POWERS[position & (_STEP - 1)]
+    weighted = values[raw[first:]] * _POWERS[position & (_STEP - 1)]
     if position.max() >= _STEP:
-        values *= _HIGH[(position // _STEP) & (len(_HIGH) - 1)]
-    return mix(np.add.reduceat(values, starts - first)), bounds
+        weighted *= _HIGH[(position // _STEP) & (len(_HIGH) - 1)]
+    return mix(np.add.reduceat(weighted, starts - first)), bounds
 
 
 def windows(hashes: np.ndarray, picks: list[int]) -> np.ndarray:
