@@ -65,4 +65,13 @@ def keep(df: DataFrame, name: str = "step") -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    kept.kept_in = path
+    return kept
+
+
+def discard(*kept: DataFrame) -> None:
+    """Delete the files of tables that `keep` returned. Nothing that is still to run may read them."""
+    for df in kept:
+        target = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df.kept_in)
+        target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
