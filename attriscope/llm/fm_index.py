@@ -10,11 +10,21 @@ from __future__ import annotations
 import numpy as np
 
 
+_BITS = 21
+_LOW = np.int64((1 << _BITS) - 1)
+
+
 def _joined(left: np.ndarray, right: np.ndarray, shift: int) -> np.ndarray:
     """Ranks of longer prefixes: those ranked by `left`, followed `shift` words on by those of `right`."""
     after = np.zeros_like(right)
     after[:max(len(right) - shift, 0)] = right[shift:]
-    return np.unique(left * (int(right.max(initial=0)) + 1) + after, return_inverse=True)[1].astype(np.int64)
+    if len(left) > _LOW:
+        return np.unique(left * (int(right.max()) + 1) + after, return_inverse=True)[1].astype(np.int64)
+    # Both ranks and the place fit into one number, and plain numbers sort much faster than places by rank.
+    ordered = np.sort((left << (2 * _BITS)) | (after << _BITS) | np.arange(len(left)))
+    ranks = np.empty(len(left), np.int64)
+    ranks[ordered & _LOW] = np.cumsum(np.diff(ordered >> _BITS, prepend=ordered[:1] >> _BITS) != 0)
+    return ranks
 
 
 def prefix_ranks(words: np.ndarray, depth: int) -> np.ndarray:
@@ -70,7 +80,7 @@ class PhraseIndex:
         shorter = prefix_ranks(coded, depth - 1)
         full = _joined(shorter, coded, depth - 1)
         # Sorting by the first `depth` words is enough: phrases are no longer.
-        order = np.argsort(full, kind="stable")
+        order = np.argsort(full, kind="stable") if len(full) > _LOW else np.sort((full << _BITS) | np.arange(len(full))) & _LOW
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(coded, minlength=len(self.symbols)))])
         self.before = WaveletMatrix(coded[order - 1], len(self.symbols) - 1)
         self.shorter_from, self.shorter_to = self._groups(shorter[order])

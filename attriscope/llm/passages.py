@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.folders import keep
+from ..sources.folders import discard, keep
 from .fm_index import PhraseIndex
 from .tiles import whole_tiles
-from .words import CASED, inside, mix, text_slices, windows, word_hashes
+from .words import CASED, inside, mix, text_bytes, text_slices, windows, word_hashes, word_starts
 
 SEED_WORDS = 3
 # Distinct passages of one seed that an index holds; those of a more frequent seed are dealt to several.
@@ -89,16 +89,22 @@ def removed_windows(texts: DataFrame, length: int, seed_passages: int = SEED_PAS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row, passages in enumerate(batch.column("passages").to_pylist()):
-                words = batch.column("text")[row].as_py().encode().split()
-                owner = batch.column("doc_id")[row].as_py()
-                out += [(p["tile"], p["seed"], p["content"], p["rows"], p["split"], owner,
-                         b" ".join(words[p["first"]:p["first"] + p["windows"] + length - 1])) for p in passages]
-            columns = zip(*out, strict=True) if out else [[]] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, [
-                *[pa.int64()] * 4, pa.bool_(), pa.int64(), pa.binary()], strict=True)],
-                names=["tile", "seed", "content", "rows", "split", "owner", "words"])
+            for part in text_slices(batch, "text"):
+                lists = part.column("passages")
+                text, passage = np.repeat(np.arange(len(lists)), pc.list_value_length(lists)), lists.flatten()
+                first, count = (passage.field(i).to_numpy() for i in (5, 6))
+                raw, offsets = text_bytes(part.column("text"))
+                starts = word_starts(raw, offsets)
+                word = np.searchsorted(starts, offsets[text]) + first
+                start = starts[word]
+                end = np.minimum(np.append(starts, len(raw))[word + count + length - 1], offsets[text + 1])
+                places = np.concatenate([[0], np.cumsum(end - start)])
+                taken = raw[np.arange(places[-1]) + np.repeat(start - places[:-1], end - start)]
+                words = pa.Array.from_buffers(pa.binary(), len(start), [
+                    None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(taken)])
+                yield pa.RecordBatch.from_arrays(
+                    [*passage.flatten()[:5], part.column("doc_id").take(pa.array(text)), words],
+                    names=["tile", "seed", "content", "rows", "split", "owner", "words"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_tiles(batches):
@@ -124,6 +130,7 @@ def removed_windows(texts: DataFrame, length: int, seed_passages: int = SEED_PAS
         find, "doc_id long, version long, first int, windows int, seed long, content long"), "passages")
     seeds = keep(found.groupBy("seed").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "seeds")
     repeated = keep(join_frequent(found, seeds, ["seed"], "rows").drop("rows"), "repeated")
+    discard(found, seeds)
     distinct = keep(repeated.groupBy("seed", "content").agg(
         F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc_id", "version", "first", "windows")).alias("one")), "distinct")
 

@@ -57,6 +57,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def word_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words begin in the bytes of some texts."""
+    space = IS_SPACE[raw]
+    after_gap = np.ones(len(raw), bool)
+    after_gap[1:] = space[:-1]
+    after_gap[offsets[:-1][offsets[:-1] < len(raw)]] = True
+    return np.flatnonzero(after_gap & ~space)
+
+
 def word_hashes(texts: pa.Array, values: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word (and the total).
 
@@ -65,11 +74,7 @@ def word_hashes(texts: pa.Array, values: np.ndarray = FOLDED) -> tuple[np.ndarra
     raw, offsets = text_bytes(texts)
     if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = IS_SPACE[raw]
-    after_gap = np.empty(len(raw), bool)
-    after_gap[0], after_gap[1:] = True, space[:-1]
-    after_gap[offsets[:-1][offsets[:-1] < len(raw)]] = True
-    starts = np.flatnonzero(after_gap & ~space)
+    starts = word_starts(raw, offsets)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), bounds
