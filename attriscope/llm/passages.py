@@ -139,11 +139,13 @@ def removed_windows(texts: DataFrame, length: int, seed_passages: int = SEED_PAS
         "one.*", F.struct(F.xxhash64("seed", F.pmod("content", F.coalesce("shards", F.lit(1)))).alias("tile"), "seed",
                           "content", "rows", F.col("shards").isNotNull().alias("split"), "one.first", "one.windows").alias("passage"))
     by_text = dealt.groupBy("doc_id", "version").agg(F.collect_list("passage").alias("passages"))
-    shards = texts.join(by_text, ["doc_id", "version"]).mapInArrow(
-        cut, "tile long, seed long, content long, rows long, split boolean, owner long, words binary") \
-        .repartition("tile").sortWithinPartitions("tile")
-    searched = keep(shards.mapInArrow(
+    # Written before it is dealt, so that the texts and the passages aren't in a shuffle at the same time.
+    taken = keep(texts.join(by_text, ["doc_id", "version"]).mapInArrow(
+        cut, "tile long, seed long, content long, rows long, split boolean, owner long, words binary"), "taken")
+    discard(distinct)
+    searched = keep(taken.repartition("tile").sortWithinPartitions("tile").mapInArrow(
         search, "seed long, content long, rows long, split boolean, owners array<long>, marks array<long>"), "searched")
+    discard(taken)
 
     # Shards that share a seed know only their own passages: the least owner of all counts.
     halves = searched.where("split").select("seed", "content", "rows", F.posexplode(F.arrays_zip("marks", "owners"))) \
