@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.folders import discard, keep
 from .fm_index import PhraseIndex
 from .tiles import whole_tiles
-from .words import CASED, inside, mix, text_bytes, text_slices, windows, word_hashes, word_starts
+from .words import CASED, byte_runs, inside, mix, text_bytes, text_slices, windows, word_hashes, word_starts
 
 SEED_WORDS = 3
 # Distinct passages of one seed that an index holds; those of a more frequent seed are dealt to several.
@@ -98,12 +98,8 @@ def removed_windows(texts: DataFrame, length: int, seed_passages: int = SEED_PAS
                 word = np.searchsorted(starts, offsets[text]) + first
                 start = starts[word]
                 end = np.minimum(np.append(starts, len(raw))[word + count + length - 1], offsets[text + 1])
-                places = np.concatenate([[0], np.cumsum(end - start)])
-                taken = raw[np.arange(places[-1]) + np.repeat(start - places[:-1], end - start)]
-                words = pa.Array.from_buffers(pa.binary(), len(start), [
-                    None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(taken)])
                 yield pa.RecordBatch.from_arrays(
-                    [*passage.flatten()[:5], part.column("doc_id").take(pa.array(text)), words],
+                    [*passage.flatten()[:5], part.column("doc_id").take(pa.array(text)), byte_runs(raw, start, end)],
                     names=["tile", "seed", "content", "rows", "split", "owner", "words"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

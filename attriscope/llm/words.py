@@ -27,7 +27,7 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[SPACES] = True
 _STEP = 4096
 _POWERS = np.cumprod(np.full(_STEP, 0x9E3779B97F4A7C15, np.uint64))
-_HIGH = np.cumprod(np.full(1 << 15, 0xD6E8FEB86659FD93, np.uint64))
+_HIGH = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full((1 << 15) - 1, 0xD6E8FEB86659FD93, np.uint64)]))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,15 +75,27 @@ def word_hashes(texts: pa.Array, values: np.ndarray = FOLDED) -> tuple[np.ndarra
     if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     starts = word_starts(raw, offsets)
-    bounds = np.searchsorted(starts, offsets)
+    return hash_words(raw, starts, values), np.searchsorted(starts, offsets)
+
+
+def hash_words(raw: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash of each word that starts at `starts`; bytes with a value of 0 don't count."""
     if not len(starts):
-        return np.empty(0, np.uint64), bounds
+        return np.empty(0, np.uint64)
     first = starts[0]
     position = np.arange(first, len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
     weighted = values[raw[first:]] * _POWERS[position & (_STEP - 1)]
     if position.max() >= _STEP:
         weighted *= _HIGH[(position // _STEP) & (len(_HIGH) - 1)]
-    return mix(np.add.reduceat(weighted, starts - first)), bounds
+    return mix(np.add.reduceat(weighted, starts - first))
+
+
+def byte_runs(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given stretches of some bytes as an Arrow array."""
+    places = np.concatenate([[0], np.cumsum(ends - starts)])
+    taken = raw[np.arange(places[-1]) + np.repeat(starts - places[:-1], ends - starts)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [
+        None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(taken)])
 
 
 def windows(hashes: np.ndarray, picks: list[int]) -> np.ndarray:

@@ -3,10 +3,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from attriscope.llm import passages
 from attriscope.llm.fm_index import PhraseIndex
+from attriscope.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,3 +70,9 @@ def test_documents_without_an_id_come_last(spark):
     rows = spark.createDataFrame([(None, text), (7, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in passages.cut_known_words(rows).collect()} == {None: 20, 7: 0}
     assert passages.cut_known_words(rows.limit(0)).count() == 0
+
+
+def test_a_very_long_word_leaves_other_words_alone():
+    alone, _ = word_hashes(pa.array(["one two"]))
+    beside, _ = word_hashes(pa.array(["one two", "x" * 9000]))
+    assert alone.tolist() == beside[:2].tolist()
