@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, decontaminate, jaccard, lattice, mixing, passages, quality, repeats, sharding, url_rules, warc, whitening
+from . import (chat, collocations, decontaminate, jaccard, lattice, mixing, passages, quality, repeats, sharding,
+               url_rules, warc, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,3 +99,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def cut_known_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the sequences of 13 words or more that a document with a smaller id holds."""
     return passages.cut_known_words(_table(spark, root, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))
