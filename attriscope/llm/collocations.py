@@ -22,11 +22,14 @@ DEPTH = 4
 # Suffixes whose subtree one task builds, about 100 bytes each.
 GROUP_SUFFIXES = 2_000_000
 # Suffixes that a task sorts and counts before it passes them on.
-BATCH_SUFFIXES = 2_000_000
-_TEXTS = "lang string, salt long, text string"
-_SUFFIXES = ("group long, words array<long>, first array<int>, second array<int>, third array<int>, fourth array<int>, "
-             "copies array<long>")
-_COLUMNS = [field.split()[0] for field in _SUFFIXES.split(", ")]
+BATCH_SUFFIXES = 1_000_000
+# Groups that a task passes on at once.
+BATCH_GROUPS = 16
+# The most frequent words have numbers that all tasks know: 16 MB of hashes at most.
+NUMBERED_WORDS = 1 << 21
+# Suffixes of a group: five rows of numbers, for their four words (0: none) and their copies. `words` are those
+# without a common number, which follow the common ones.
+_SUFFIXES = "group long, size long, words binary, suffixes binary"
 
 # What each byte counts as: capitals as small letters, and all that ends a piece as a line break.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -51,13 +54,21 @@ def marked_words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return raw, starts, mix(hash_words(raw, starts, _VALUES) + salt), piece, text
 
 
+def _numbered(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in the order in which they first occur, and the number of each word."""
+    coded = pa.array(words).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, lang, spelling, copies): each word of each language with its hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 1 << 20):
                 raw, starts, words, _, text = marked_words(part)
-                found, first, copies = np.unique(words, return_index=True, return_counts=True)
+                found, numbers = _numbered(words)
+                first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+                copies = np.bincount(numbers, minlength=len(found))
                 ends = np.append(np.flatnonzero(IS_SPACE[raw]), len(raw))
                 # The next space, or the next text's first word where no space is between them.
                 end = np.minimum(ends[np.searchsorted(ends, starts[first])], text_bytes(part.column("text"))[1][text[first] + 1])
@@ -70,99 +81,128 @@ def count_words(texts: DataFrame) -> DataFrame:
         .groupBy("word", "lang", "spelling").agg(F.sum("copies").alias("copies"))
 
 
-def _distinct(columns: list[np.ndarray], copies: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Sorted distinct suffixes of word numbers, with the sum of their copies."""
-    high, low = (a.astype(np.int64) << 31 | b for a, b in (columns[:2], columns[2:]))
+def _distinct(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct suffixes, given with their copies as the last row, and the sums of these."""
+    high, low = (suffixes[k].astype(np.int64) << 31 | suffixes[k + 1] for k in (0, 2))
     order = np.lexsort((low, high))
     high, low = high[order], low[order]
     new = np.flatnonzero((np.diff(high, prepend=-1) != 0) | (np.diff(low, prepend=-1) != 0))
-    copies = np.add.reduceat(copies[order], new) if len(new) else copies
-    mask = (1 << 31) - 1
-    return [high[new] >> 31, high[new] & mask, low[new] >> 31, low[new] & mask], copies
+    copies = np.add.reduceat(suffixes[-1][order], new, dtype=np.int64) if len(new) else np.empty(0, np.int64)
+    return suffixes[:-1, order[new]], copies
 
 
-def _rows(group: np.ndarray, words: np.ndarray, columns: list[np.ndarray], copies: np.ndarray) -> pa.RecordBatch:
-    """Suffixes as one row for each group, which numbers the words that it uses."""
+def _by_group(group: np.ndarray, common: int, words: np.ndarray, suffixes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Suffixes as one row for each group. Numbers above `common` are places in `words`."""
     order = np.argsort(group, kind="stable")
-    bounds = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(group))
-    out = []
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        own = order[start:end]
-        used, numbers = np.unique(np.concatenate([c[own] for c in columns]), return_inverse=True)
-        out.append((int(group[own[0]]), words[used].view(np.int64),
-                    *numbers.astype(np.int32).reshape(DEPTH, -1), copies[own]))
-    kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * DEPTH, pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True) if out else [[]] * 7, kinds, strict=True)], names=_COLUMNS)
-
-
-def grouped_suffixes(texts: DataFrame, groups: int) -> DataFrame:
-    """The distinct suffixes of two words or more, dealt to groups by their first two words."""
+    starts = np.flatnonzero(np.diff(group[order], prepend=group[order[:1]] - 1))
+    ends, out = np.append(starts[1:], len(group)), []
+    for start, end in zip(starts, ends, strict=True):
+        own = suffixes[:, order[start:end]]
+        other = own[:-1] > common
+        used, numbers = np.unique(own[:-1][other], return_inverse=True)
+        own[:-1][other] = common + 1 + numbers
+        # One byte of all numbers after another: most high bytes are 0, which compresses well.
+        planes = np.ascontiguousarray(own.astype("<i4")).view(np.uint8).reshape(-1, 4).T
+        out.append((int(group[order[start]]), end - start, words[used - common - 1].tobytes(), planes.tobytes()))
+        if len(out) == BATCH_GROUPS or end == len(group):
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
+                zip(*out, strict=True), [pa.int64(), pa.int64(), pa.binary(), pa.binary()], strict=True)],
+                names=["group", "size", "words", "suffixes"])
+            out = []
+
+
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(words, suffixes) of each row."""
+    for words, suffixes in zip(batch.column("words"), batch.column("suffixes"), strict=True):
+        planes = np.frombuffer(suffixes.as_buffer(), np.uint8).reshape(4, -1)
+        yield np.frombuffer(words.as_buffer(), np.uint64), \
+            np.ascontiguousarray(planes.T).view("<i4").reshape(DEPTH + 1, -1)
+
+
+def frequent_words(words: DataFrame, least: int, most: int) -> tuple[np.ndarray, bool]:
+    """Hashes of the words with `least` copies or more, and whether these are all: at most `most` are returned."""
+    found = words.where(F.col("copies") >= least).orderBy(F.col("copies").desc()).select("word").limit(most + 1).toPandas()
+    hashes = found["word"].to_numpy(np.int64).view(np.uint64) | np.uint64(1)
+    return np.unique(hashes[:most]), len(hashes) <= most
+
+
+def grouped_suffixes(texts: DataFrame, known: np.ndarray, complete: bool, groups: int) -> DataFrame:
+    """The distinct suffixes of two words or more, dealt to groups by their first two words.
+
+    If `known` holds all frequent words, a suffix ends before any other, as no phrase goes beyond it.
+    """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
-            for part in text_slices(batch, "text", 1 << 20):
+            for part in text_slices(batch, "text"):
                 _, _, words, piece, _ = marked_words(part)
                 # Pieces are kept apart by a word that is none.
                 ends = np.flatnonzero(np.diff(piece, append=-1)) + 1
                 waiting.append(np.insert(words | np.uint64(1), ends, np.uint64(0)))
                 size += len(waiting[-1])
                 if size >= BATCH_SUFFIXES:
-                    yield suffixes(np.concatenate(waiting))
+                    yield from suffixes(np.concatenate(waiting))
                     waiting, size = [], 0
         if size:
-            yield suffixes(np.concatenate(waiting))
-
-    def suffixes(stream: np.ndarray) -> pa.RecordBatch:
-        words, numbers = np.unique(np.append(stream, np.zeros(DEPTH, np.uint64)), return_inverse=True)
-        columns = [numbers[k:len(numbers) - DEPTH + k] for k in range(DEPTH)]
+            yield from suffixes(np.concatenate(waiting))
+
+    def suffixes(stream: np.ndarray) -> Iterator[pa.RecordBatch]:
+        words, numbers = _numbered(stream)
+        place = np.searchsorted(known, words)
+        common = np.append(known, np.uint64(0))[place] == words
+        other = ~common & (words > 0) & (not complete)
+        code = np.where(common & (words > 0), place + 1, 0)
+        code[other] = len(known) + 1 + np.arange(other.sum())
+        hashes = np.concatenate([np.zeros(1, np.uint64), known, words[other]])
+        numbers = np.append(code[numbers], np.zeros(DEPTH, np.int64)).astype(np.int32)
+        columns = np.stack([numbers[k:len(numbers) - DEPTH + k] for k in range(DEPTH)] + [np.ones(len(stream), np.int32)])
         for k in range(1, DEPTH):
-            columns[k] = np.where(columns[k - 1] == 0, 0, columns[k])
-        long = columns[1] > 0
-        columns, copies = _distinct([c[long] for c in columns], np.ones(int(long.sum()), np.int64))
-        prefix = mix(words[columns[0]] * np.uint64(3) + mix(words[columns[1]]))
-        return _rows((prefix % np.uint64(groups)).astype(np.int64), words, columns, copies)
+            columns[k][columns[k - 1] == 0] = 0
+        columns, copies = _distinct(columns[:, columns[1] > 0])
+        prefix = mix(hashes[columns[0]] * np.uint64(3) + mix(hashes[columns[1]]))
+        yield from _by_group((prefix % np.uint64(groups)).astype(np.int64), len(known), words[other],
+                             np.vstack([columns, copies.astype(np.int32)]))
 
     return texts.mapInArrow(collect, _SUFFIXES)
 
 
-def phrase_counts(suffixes: DataFrame, least: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def phrase_counts(suffixes: DataFrame, known: np.ndarray, least: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """(phrase, copies) of all phrases of 2 to 4 words that occur at least `least` times."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, parts in enumerate(batch.column("parts").to_pylist()):
-                words, *columns, copies = (np.asarray(batch.column(c)[at].values) for c in _COLUMNS[1:])
-                hashed = np.zeros(len(copies), np.uint64)
-                for column in columns:
-                    hashed = mix(hashed * np.uint64(3) + words.view(np.uint64)[column])
+            for group, parts, (words, own) in zip(batch.column("group").to_pylist(), batch.column("parts").to_pylist(),
+                                                  _read(batch), strict=True):
+                hashes, hashed = np.concatenate([np.zeros(1, np.uint64), known, words]), np.zeros(own.shape[1], np.uint64)
+                for column in own[:-1]:
+                    hashed = mix(hashed * np.uint64(3) + hashes[column])
                 # Negative numbers mark groups that hold only some of a phrase's suffixes.
-                group = -1 - (batch.column("group")[at].as_py() * (1 << 20) + (hashed % np.uint64(parts)).astype(np.int64))
-                yield _rows(group, words.view(np.uint64), columns, copies)
+                yield from _by_group(-2 - (group * (1 << 20) + (hashed % np.uint64(parts)).astype(np.int64)),
+                                     len(known), words, own)
 
     def subtree(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.asarray(batch.column(c)[at].values) for c in _COLUMNS[1:]] for batch in rows for at in range(batch.num_rows)]
-        words = np.unique(np.concatenate([p[0].view(np.uint64) for p in parts]))
-        places = [np.searchsorted(words, p[0].view(np.uint64)) for p in parts]
-        # The word that is none has the number 0, whether or not any suffix ends early.
-        shift = int(words[0] != 0)
-        columns = [np.concatenate([place[p[k]] for place, p in zip(places, parts, strict=True)]) + shift for k in range(1, 5)]
-        columns, copies = _distinct(columns, np.concatenate([p[5] for p in parts]))
-        words = np.concatenate([np.zeros(shift, np.uint64), words]).view(np.int64)
-        new = np.diff(columns[0], prepend=-1) != 0
+        parts = [part for batch in rows for part in _read(batch)]
+        others = np.unique(np.concatenate([words for words, _ in parts]))
+        for words, own in parts:
+            above = own[:-1] > len(known)
+            own[:-1][above] = len(known) + 1 + np.searchsorted(others, words)[own[:-1][above] - len(known) - 1]
+        leaves, copies = _distinct(np.concatenate([own for _, own in parts], 1))
+        hashes = np.concatenate([np.zeros(1, np.uint64), known, others]).view(np.int64)
+        new = np.diff(leaves[0], prepend=-1) != 0
         for depth in range(2, DEPTH + 1):
-            new = new | (np.diff(columns[depth - 1], prepend=-1) != 0)
-            first = np.flatnonzero(new)
-            counts = np.add.reduceat(copies, first)
-            kept = (columns[depth - 1][first] > 0) & ((counts >= least) | (key[0].as_py() < 0))
-            phrases = np.stack([words[c[first[kept]]] for c in columns[:depth]], 1)
+            new |= np.diff(leaves[depth - 1], prepend=-1) != 0
+            node = np.flatnonzero(new)
+            counts = np.add.reduceat(copies, node)
+            kept = (leaves[depth - 1][node] > 0) & ((counts >= least) | (key[0].as_py() < 0))
+            phrases = hashes[leaves[:depth, node[kept]].T]
             yield pa.RecordBatch.from_arrays([
                 pa.ListArray.from_arrays(np.arange(len(phrases) + 1, dtype=np.int32) * depth, phrases.ravel()),
                 pa.array(counts[kept])], names=["phrase", "copies"])
 
-    sizes = suffixes.groupBy("group").agg(F.ceil(F.sum(F.size("copies")) / group_suffixes).alias("parts")).where("parts > 1")
-    large = suffixes.join(F.broadcast(sizes), "group").select(*_COLUMNS, "parts").mapInArrow(deal, _SUFFIXES)
-    dealt = suffixes.join(F.broadcast(sizes), "group", "left_anti").select(*_COLUMNS).unionByName(large)
-    counted = dealt.groupBy("group").applyInArrow(subtree, "phrase array<long>, copies long")
+    sizes = suffixes.groupBy("group").agg(F.ceil(F.sum("size") / group_suffixes).alias("parts")).where("parts > 1")
+    if not sizes.isEmpty():
+        large = suffixes.join(F.broadcast(sizes), "group").mapInArrow(deal, _SUFFIXES)
+        suffixes = suffixes.join(F.broadcast(sizes), "group", "left_anti").unionByName(large)
+    counted = suffixes.groupBy("group").applyInArrow(subtree, "phrase array<long>, copies long")
     return counted.groupBy("phrase").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= least)
 
 
@@ -190,7 +230,8 @@ def _outside_longer(phrases: DataFrame) -> DataFrame:
         .where(F.expr("longer is null or cast(longer as decimal(20, 0)) * 100 < cast(a as decimal(20, 0)) * 80")).drop("longer")
 
 
-def mine_collocations(docs: DataFrame, least: int = 30, most: int = 2000, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def mine_collocations(docs: DataFrame, least: int = 30, most: int = 2000, group_suffixes: int = GROUP_SUFFIXES,
+                      numbered_words: int = NUMBERED_WORDS) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the `most` best phrases of each language.
 
     Phrases have 2 to 4 words, occur at least `least` times (a) and don't cross any of . , ; : ! ?
@@ -205,11 +246,12 @@ def mine_collocations(docs: DataFrame, least: int = 30, most: int = 2000, group_
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), "text")
     every = keep(count_words(texts), "words")
     totals = keep(every.groupBy("lang").agg(F.sum("copies").alias("n")), "totals")
-    groups = max(1, -(-2 * (totals.agg(F.sum("n")).first()[0] or 0) // group_suffixes))
+    groups = max(1, -(-(totals.agg(F.sum("n")).first()[0] or 0) // group_suffixes))
     # Suffixes tell words apart by all bits of a hash but the last.
     words = every.where(F.col("copies") >= least).withColumn("word", F.col("word").bitwiseOR(F.lit(1)))
-    suffixes = keep(grouped_suffixes(texts, groups), "suffixes")
-    phrases = keep(phrase_counts(suffixes, least, group_suffixes), "phrases")
+    known, complete = frequent_words(every, least, numbered_words)
+    suffixes = keep(grouped_suffixes(texts, known, complete, groups), "suffixes")
+    phrases = keep(phrase_counts(suffixes, known, least, group_suffixes), "phrases")
     discard(suffixes)
 
     scored = keep(_outside_longer(_cut(phrases, words)), "scored")

@@ -38,8 +38,8 @@ def expected(rows, least, most):
     return rows
 
 
-@pytest.mark.parametrize("group_suffixes", [2_000_000, 40])
-def test_phrases_rank_as_full_counts_tell(spark, group_suffixes):
+@pytest.mark.parametrize("group_suffixes, numbered_words", [(2_000_000, 1000), (40, 5)])
+def test_phrases_rank_as_full_counts_tell(spark, group_suffixes, numbered_words):
     draw = random.Random(5)
     vocabulary = ["new", "York", "ÉTÉ", "été", "in", "the", "of", "a", "a", "x.y", " ", "語"] + [f"w{i}" for i in range(9)]
     rows = [("en", None), (None, "One"), ("en", ""), ("fr", " . ,"), ("en", "a " * 500), ("en", "A" * 9000 + " b")]
@@ -48,7 +48,7 @@ def test_phrases_rank_as_full_counts_tell(spark, group_suffixes):
                        for _ in range(draw.randrange(60)))
         rows.append((draw.choice(["en", "en", "fr", None]), text + draw.choice(["", "kind regards from us"])))
     frame = spark.createDataFrame(rows, "lang string, text string").repartition(5)
-    found = mine_collocations(frame, 10, 150, group_suffixes).orderBy("lang", "rank").collect()
+    found = mine_collocations(frame, 10, 150, group_suffixes, numbered_words).orderBy("lang", "rank").collect()
     assert list(map(tuple, found)) == expected(rows, 10, 150)
 
 
