@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import attrition_reports as reports
 from ..operators.documents import summary_document
 from ..sources import reports as runs
+from ..sources.csv_files import FORMAT
 from ..sources.folders import exists, new_folder, result_folder
 from .attrition import departure_estimate, employee_cleaning
 from .context import workspace
@@ -50,7 +51,7 @@ def csv_result_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the cleaned employee table as CSV and read it back."""
     out = new_folder(spark, "export") + "/employees_clean"
     runs.export_csv(employee_cleaning(spark, root), out)
-    return spark.read.option("header", True).csv(out)
+    return spark.read.options(**FORMAT).csv(out)
 
 
 def employee_extract_validation(spark: SparkSession, root: str) -> DataFrame:

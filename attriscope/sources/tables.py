@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .csv_files import as_type, read_csv
 from .folders import exists
 from .schemas import EMPLOYEE_REQUIRED, SCHEMAS
 
@@ -31,15 +32,19 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """Read one input table and conform it to its declared schema.
 
     Columns are taken by name in any order. Text that isn't a value of a column's
-    type becomes null. Fails if a required column is missing.
+    type becomes null. Fails if a required column is missing. CSV tables may consist
+    of many files, each with an order of its own.
     """
     path = table_path(spark, root, name, fmt)
-    raw = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+    if fmt == "csv":
+        return read_csv(spark, path, SCHEMAS[name], REQUIRED[name])
+    raw = spark.read.parquet(path)
     missing = [c for c in REQUIRED[name] if c not in raw.columns]
     if missing:
         raise ValueError(f"{name} lacks required columns: {missing}")
     types = dict(raw.dtypes)
     return raw.select(*[
         (F.lit(None).cast(f.dataType) if f.name not in types else
-         F.col(f.name).try_cast(f.dataType) if types[f.name] == "string" else F.col(f.name).cast(f.dataType)).alias(f.name)
+         as_type(F.col(f.name), f.dataType) if types[f.name] == "string" and f.dataType.typeName() != "string"
+         else F.col(f.name).cast(f.dataType)).alias(f.name)
         for f in SCHEMAS[name].fields])
