@@ -4,9 +4,7 @@ rates, distributions and correlations.
 Per-column statistics are computed in long form, (column_name, value), so one
 grouped aggregate covers every column and its result has a fixed, small number
 of rows (one per column or per column and group) that can be joined back with a
-broadcast. Exact quantiles use Spark's percentile aggregate, which keeps a count
-per distinct value and merges partial results, so memory follows the number of
-distinct values rather than rows.
+broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.exprs import nan_to_null, pct, rnd, strip_ws
 from ..functions.joins import join_dimension
+from ..functions.percentiles import exact_percentiles
 
 
 def _stack(pairs):
@@ -54,9 +53,8 @@ def long_measures(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataF
 
 def iqr_outlier_counts(current: DataFrame, cols: list[str] = OUTLIER_COLUMNS) -> DataFrame:
     long = long_measures(current, cols)
-    quart = long.groupBy("column_name").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    quart = quart.select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    quart = exact_percentiles(long, ["column_name"], "value", [0.25, 0.75])
+    quart = quart.select("column_name", F.col("percentiles")[0].alias("q1"), F.col("percentiles")[1].alias("q3"))
     quart = quart.withColumns({"lower_bound": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                                "upper_bound": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     # One row per profiled column: a fixed, tiny broadcast.
@@ -97,29 +95,42 @@ def attrition_rate_by_department(employees: DataFrame) -> DataFrame:
 BOX_BY_STATUS = ["age", "job_satisfaction_score", "intent_to_stay_12months", "market_salary_ratio"]
 
 
-def box_stats_by_group(employees: DataFrame) -> DataFrame:
-    by_status = long_measures(employees.withColumn("_group", F.col("status")), BOX_BY_STATUS, ["_group"])
-    notice = long_measures(employees.where(F.col("status") == "Resigned")
-                           .withColumn("_group", F.col("department")), ["lead_time"], ["_group"])
-    long = by_status.unionByName(notice).withColumnRenamed("column_name", "measure")
+def box_stats(long: DataFrame, group: str) -> DataFrame:
+    """Box-plot statistics of (column_name, `group`, value) rows; a null group is a group of its own.
+
+    Whiskers end at the outermost values within 1.5 times the distance of the quartiles.
+    """
+    # Percentiles need keys without nulls.
+    keyed = long.select(F.col("column_name").alias("measure"), F.struct(F.col(group).isNull().alias("none"),
+                        F.coalesce(group, F.lit("")).alias("name")).alias("_group"), "value")
     keys = ["measure", "_group"]
-    q = long.groupBy(*keys).agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-                       "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    q = q.withColumns({"_gkey": F.coalesce(F.col("_group"), F.lit("\u0000null"))}).drop("_group")
-    long = long.withColumn("_gkey", F.coalesce(F.col("_group"), F.lit("\u0000null")))
-    joined = join_dimension(long, q, ["measure", "_gkey"])
-    v = F.col("value")
-    out = joined.groupBy("measure", "_group", "q1", "median", "q3").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).cast("long").alias("outliers"))
-    return out.select("measure", F.col("_group").alias("group_value"), "n", "q1", "median", "q3",
+    q = exact_percentiles(keyed, keys, "value", [0.25, 0.5, 0.75]).select(
+        *keys, *[F.col("percentiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])])
+    reach, v = 1.5 * (F.col("q3") - F.col("q1")), F.col("value")
+    inner, outer = v >= F.col("q1") - reach, v <= F.col("q3") + reach
+    out = join_dimension(keyed, q, keys).groupBy(*keys, "q1", "median", "q3").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(inner, v)).alias("lower_whisker"),
+        F.max(F.when(outer, v)).alias("upper_whisker"), F.count_if(~inner | ~outer).cast("long").alias("outliers"))
+    return out.select("measure", F.when(~F.col("_group.none"), F.col("_group.name")).alias(group), "n", "q1", "median", "q3",
                       "lower_whisker", "upper_whisker", "outliers")
 
 
+def box_stats_by_group(employees: DataFrame) -> DataFrame:
+    """Spread of four measures by status, and of leavers' notice by department."""
+    by_status = long_measures(employees.withColumn("group_value", F.col("status")), BOX_BY_STATUS, ["group_value"])
+    notice = long_measures(employees.where(F.col("status") == "Resigned")
+                           .withColumn("group_value", F.col("department")), ["lead_time"], ["group_value"])
+    return box_stats(by_status.unionByName(notice), "group_value")
+
+
+BOX_BY_TIER = ["job_satisfaction_score", "market_salary_ratio", "predicted_notice_days"]
+
+
+def risk_tier_box_stats(active: DataFrame) -> DataFrame:
+    """Spread of satisfaction, salary ratio and predicted notice within each risk tier."""
+    return box_stats(long_measures(active, BOX_BY_TIER, ["risk_category"]), "risk_category")
+
+
 def notice_days_histogram(employees: DataFrame, bins: int = 20) -> DataFrame:
     vals = employees.where((F.col("status") == "Resigned") & F.col("lead_time").isNotNull()) \
         .select(F.col("lead_time").cast("double").alias("v"))

@@ -8,12 +8,14 @@ counted twice, a deliberate safety margin kept from the original planning rule).
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import rnd
-from ..functions.joins import join_policy
+from ..functions.joins import join_dimension, join_policy
+from ..functions.ranking import global_row_number
 
 # Disjoint urgency windows on days_until_action: (label, low, high) inclusive.
 URGENCY_WINDOWS = [("Immediate", None, 0), ("This Week", 1, 7), ("This Month", 8, 30), ("Future", 31, None)]
@@ -83,3 +85,22 @@ def milestones(schedule: DataFrame) -> DataFrame:
         F.struct(F.lit("Employee Leaves").alias("milestone"), F.col("departure_date").alias("milestone_date")),
         F.struct(F.lit("New Hire Ready").alias("milestone"), F.col("new_employee_ready").alias("milestone_date")))
     return schedule.select("company_id", "employee_id", "department", F.inline(events))
+
+
+def due_actions(plans: dict[str, tuple[DataFrame, str, int]], employees: DataFrame) -> DataFrame:
+    """What several plans ask to start soon, ranked by urgency within each plan and company.
+
+    A plan comes with the name of its column of hiring starts and with the number of days within
+    which an action counts as due; overdue ones always do. Ranks are numbered over all companies
+    and shifted by each company's first, so that one very large company isn't a single task.
+    """
+    due = functools.reduce(DataFrame.unionByName, [
+        plan.where(F.col("days_until_action") <= days).select(
+            F.lit(name).alias("plan"), "company_id", "employee_id", "departure_date", F.col(start).alias("hiring_start"),
+            "days_until_action", "action_status") for name, (plan, start, days) in plans.items()])
+    named = due.join(employees.select("company_id", "employee_id", "name", "department"), ["company_id", "employee_id"], "left")
+    numbered = global_row_number(named, ["plan", "company_id", "days_until_action", "employee_id"], "_number")
+    first = numbered.groupBy("plan", "company_id").agg(F.min("_number").alias("_first"))
+    return join_dimension(numbered, first, ["plan", "company_id"]).select(
+        "plan", "company_id", "employee_id", "name", "department", "departure_date", "hiring_start", "days_until_action",
+        "action_status", (F.col("_number") - F.col("_first") + 1).cast("int").alias("action_rank"))

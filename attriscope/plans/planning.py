@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..operators import hiring, schedule, strategy
 from ..sources.reports import stored_run
 from .context import planning, workspace
-from .profiling import notice_statistics
 
 
 def department_growth_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -26,11 +25,11 @@ def growth_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hiring_plan_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the plan, its executive summary and notice statistics as a run; return the plan."""
+    """Write the plan, its executive summary and the notice statistics of departments as a run; return the plan."""
     plan = planning(spark, root).plan.select(*hiring.PLAN_COLUMNS, "dept_growth_rate")
     return stored_run(spark, root, "hiring_plan", {
         "plan": plan, "executive_summary": executive_summary(spark, root),
-        "notice_statistics": notice_statistics(spark, root)}, "plan")
+        "department_statistics": plan_department_stats(spark, root)}, "plan")
 
 
 def plan_triage(spark: SparkSession, root: str) -> DataFrame:
@@ -151,3 +150,10 @@ def strategy_share(spark: SparkSession, root: str) -> DataFrame:
 def backfill_cost_by_department(spark: SparkSession, root: str) -> DataFrame:
     """What backfilling costs each company department, and the gap days that remain."""
     return strategy.cost_by_department(planning(spark, root).backfill)
+
+
+def due_backfill_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Replacements whose hiring starts within 7 days by the schedule or within 14 by the backfill plan."""
+    p = planning(spark, root)
+    return schedule.due_actions({"schedule": (p.schedule, "optimal_hiring_start", 7),
+                                 "strategy": (p.backfill, "optimized_hiring_start", 14)}, workspace(spark, root).employees)

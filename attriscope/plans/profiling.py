@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import profiling
+from ..operators import history, profiling
 from ..operators.cleaning import MEDIAN_FILLED, clean_department
 from .context import workspace
 
@@ -61,3 +63,16 @@ def approx_distinct_employees(spark: SparkSession, root: str) -> DataFrame:
 def attrition_by_industry(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     return profiling.attrition_by_industry(ws.employees, ws.companies)
+
+
+def risk_tier_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.risk_tier_box_stats(workspace(spark, root).active)
+
+
+def monthly_turnover(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    return history.monthly_turnover(workspace(spark, root).employees, first)
+
+
+def attrition_backtest(spark: SparkSession, root: str, cutoff: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
+    """The risk score tested on those who were active at the cutoff."""
+    return history.backtest_rule_score(workspace(spark, root).records, cutoff)

@@ -24,13 +24,15 @@ _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_
                     "timeline_order", "plan_filter", "at_risk_plan_pairing", "schedule_overview",
                     "schedule_by_department", "hiring_milestones", "schedule_filter"}
 _USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strategy_choice", "strategy_share",
-                        "strategy_overview"}
+                        "strategy_overview", "due_backfill_actions"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget", "monthly_series_gaps"}
 _PLAIN = {"employee_extract_validation"}
 _STANDALONE_WITH_EXTRA = {"null_profile"}
 _USES_HEALTH = {"growth_forecast"}
+# Jobs that see the employee records only as they were known on a date.
+_KNOWN_BEFORE = {"attrition_backtest": "2025-07-01 00:00:00+00"}
 _USES_CLEAN_VIEWS = {"employee_cleaning", "department_scorecard", "risk_satisfaction_gap", "category_encoding",
-                     "cohort_feature_means", "box_stats_by_group"}
+                     "cohort_feature_means", "box_stats_by_group", "risk_tier_box_stats", "monthly_turnover"}
 _USES_GROWTH_VIEWS = {"department_performance", "department_multipliers", "growth_budget_run", "top_departments",
                       "budget_feasibility", "company_health_ranking"}
 
@@ -42,9 +44,15 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job `name`."""
+    if name in _KNOWN_BEFORE:
+        day = f"TIMESTAMPTZ '{_KNOWN_BEFORE[name]}'"
+        return (f"WITH employee_records AS (SELECT * FROM main.employee_records WHERE extract_ts < {day} "
+                f"AND received_at < {day}),\n{_read('employee_views')},\n{_read(name)}")
     if name in _USES_STRATEGY_VIEWS:
-        return (f"WITH {_read('employee_views')},\n{_read('plan_views')},\n{_read('strategy_views')}\n"
-                f"{_read(name)}")
+        views = f"WITH {_read('employee_views')},\n{_read('plan_views')},\n{_read('strategy_views')}"
+        if name == "due_backfill_actions":
+            return f"{views},\nbackfill AS (\n{_read('backfill_strategy_run')}\n),\n{_read(name)}"
+        return f"{views}\n{_read(name)}"
     if name in _USES_PLAN_VIEWS:
         return f"WITH {_read('employee_views')},\n{_read('plan_views')}\n{_read(name)}"
     if name in _USES_EMPLOYEE_VIEWS:
@@ -69,4 +77,4 @@ def reference_sql(name: str) -> str:
 
 REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH
                         | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS | _PLAIN
-                        | _STANDALONE_WITH_EXTRA)
+                        | _STANDALONE_WITH_EXTRA | set(_KNOWN_BEFORE))
