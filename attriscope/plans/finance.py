@@ -30,16 +30,17 @@ def hiring_budget(spark: SparkSession, root: str) -> DataFrame:
     return planning(spark, root).budget
 
 
-def growth_budget_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the growth plan, a financial summary and a department analysis as a run; return the plan.
-
-    Only companies that hire have rows in any of the three.
-    """
+def growth_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The growth plan, a financial summary and a department analysis of the companies that hire."""
     plan = planning(spark, root).growth_plan.drop("band")
     hiring = plan.select("company_id").distinct()
-    return stored_run(spark, root, "growth", {
-        "plan": plan, "financial_summary": budget_feasibility(spark, root).join(hiring, "company_id", "left_semi"),
-        "department_analysis": department_multipliers(spark, root).join(hiring, "company_id", "left_semi")}, "plan")
+    return {"plan": plan, "financial_summary": budget_feasibility(spark, root).join(hiring, "company_id", "left_semi"),
+            "department_analysis": department_multipliers(spark, root).join(hiring, "company_id", "left_semi")}
+
+
+def growth_budget_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the growth plan and its reports as a run; return the plan."""
+    return stored_run(spark, root, "growth", growth_tables(spark, root), "plan")
 
 
 def budget_feasibility(spark: SparkSession, root: str) -> DataFrame:

@@ -24,12 +24,16 @@ def growth_positions(spark: SparkSession, root: str) -> DataFrame:
     return planning(spark, root).growth_positions.select(*hiring.PLAN_COLUMNS)
 
 
+def hiring_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The plan, its executive summary and the notice statistics of departments."""
+    return {"plan": planning(spark, root).plan.select(*hiring.PLAN_COLUMNS, "dept_growth_rate"),
+            "executive_summary": executive_summary(spark, root),
+            "department_statistics": plan_department_stats(spark, root)}
+
+
 def hiring_plan_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the plan, its executive summary and the notice statistics of departments as a run; return the plan."""
-    plan = planning(spark, root).plan.select(*hiring.PLAN_COLUMNS, "dept_growth_rate")
-    return stored_run(spark, root, "hiring_plan", {
-        "plan": plan, "executive_summary": executive_summary(spark, root),
-        "department_statistics": plan_department_stats(spark, root)}, "plan")
+    """Write the hiring plan and its reports as a run; return the plan."""
+    return stored_run(spark, root, "hiring_plan", hiring_tables(spark, root), "plan")
 
 
 def plan_triage(spark: SparkSession, root: str) -> DataFrame:
@@ -80,17 +84,22 @@ def timeline_order(spark: SparkSession, root: str) -> DataFrame:
     return hiring.timeline_order(planning(spark, root).plan)
 
 
-def zero_gap_schedule_run(spark: SparkSession, root: str, within_days: int = 7) -> DataFrame:
-    """Write the timeline, the actions due soon and a summary as a run; return the timeline.
+def schedule_tables(spark: SparkSession, root: str, within_days: int = 7) -> dict[str, DataFrame]:
+    """The timeline of replacements, the actions due soon and a summary."""
+    timeline = planning(spark, root).schedule
+    return {"timeline": timeline, "actions": timeline.where(F.col("days_until_action") <= within_days),
+            "summary": schedule.schedule_overview(timeline)}
+
+
+def zero_gap_schedule_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the schedule and its reports as a run; return the timeline.
 
     Fails when there is no departure to plan for.
     """
-    timeline = planning(spark, root).schedule
-    if timeline.isEmpty():
+    tables = schedule_tables(spark, root)
+    if tables["timeline"].isEmpty():
         raise ValueError("no planned departures to schedule replacements for")
-    return stored_run(spark, root, "schedule", {
-        "timeline": timeline, "actions": timeline.where(F.col("days_until_action") <= within_days),
-        "summary": schedule.schedule_overview(timeline)}, "timeline")
+    return stored_run(spark, root, "schedule", tables, "timeline")
 
 
 def schedule_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -127,15 +136,19 @@ def strategy_choice(spark: SparkSession, root: str) -> DataFrame:
         "days_earlier", "selection_reason")
 
 
-def backfill_strategy_run(spark: SparkSession, root: str, within_days: int = 14) -> DataFrame:
-    """Write the backfill plan, its summary and the actions due soon as a run; return the plan."""
+def backfill_tables(spark: SparkSession, root: str, within_days: int = 14) -> dict[str, DataFrame]:
+    """The costed backfill plan, the actions due soon and a summary."""
     plan = planning(spark, root).backfill.select(
         "company_id", "employee_id", "priority_level", "selected_strategy", "strategy_cost", "departure_date",
         "optimized_hiring_start", "new_employee_ready", "resource_gap_days", "gap_eliminated",
         "days_until_action", "action_status")
-    return stored_run(spark, root, "backfill", {
-        "plan": plan, "actions": plan.where(F.col("days_until_action") <= within_days),
-        "summary": strategy_overview(spark, root)}, "plan")
+    return {"plan": plan, "actions": plan.where(F.col("days_until_action") <= within_days),
+            "summary": strategy_overview(spark, root)}
+
+
+def backfill_strategy_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the backfill plan and its reports as a run; return the plan."""
+    return stored_run(spark, root, "backfill", backfill_tables(spark, root), "plan")
 
 
 def strategy_overview(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import attrition_reports as reports
+from ..operators.analysis import planning_record
 from ..operators.documents import summary_document
 from ..sources import reports as runs
 from ..sources.csv_files import FORMAT
 from ..sources.folders import exists, new_folder, result_folder
+from . import finance, planning
 from .attrition import departure_estimate, employee_cleaning
 from .context import workspace
 
@@ -59,3 +61,19 @@ def employee_extract_validation(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "validated")
     runs.write_validated(validated, f"{out}/accepted", f"{out}/quarantine")
     return validated.select("record_id", "company_id", "employee_id", "accepted", "reject_reason")
+
+
+def full_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run all modules on the same predictions and write their reports as one run; return one record per company.
+
+    The run counts only once every report of every module is written.
+    """
+    modules = {"attrition": _attrition_tables(spark, root), "hiring": planning.hiring_tables(spark, root),
+               "schedule": planning.schedule_tables(spark, root), "backfill": planning.backfill_tables(spark, root),
+               "growth": finance.growth_tables(spark, root)}
+    record = planning_record(
+        workspace(spark, root).companies, workspace(spark, root).active, modules["hiring"]["plan"],
+        modules["schedule"]["timeline"], modules["backfill"]["plan"], modules["growth"]["plan"],
+        finance.budget_feasibility(spark, root))
+    tables = {f"{module}_{name}": df for module, parts in modules.items() for name, df in parts.items()}
+    return runs.stored_run(spark, root, "full_analysis", tables | {"planning_record": record}, "planning_record")

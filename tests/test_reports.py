@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from attriscope.operators.documents import summary_document
+from attriscope.plans import reports as jobs
 from attriscope.sources import reports
+from attriscope.sources.folders import result_folder
+from attriscope.sources.tables import read_table
 from attriscope.streaming.current_stream import run_current_stream
 
 from .helpers import record, records_df
@@ -83,3 +86,28 @@ def test_stream_restart_gives_the_batch_result(spark, scratch):
     assert got == expect
     assert store.resignations().agg(F.sum("leavers")).first()[0] == \
         sum(1 for r in latest_records(records_df(spark, rows)).collect() if r["status"] == "Resigned")
+
+
+def test_a_run_over_all_modules_adds_up(spark, small_root):
+    rows = {r.company_id: r for r in jobs.full_analysis_run(spark, small_root).collect()}
+    companies = read_table(spark, small_root, "companies")
+    assert set(rows) == {r.company_id for r in companies.collect()}
+    assert all(r.replacement_hires == r.high_risk + r.medium_risk for r in rows.values())
+    folder = result_folder(spark, small_root, "runs")
+    plan = reports.read_latest(spark, folder, "full_analysis", "hiring_plan")
+    for r in plan.groupBy("company_id").agg(F.count_if(F.col("hiring_type") == "Growth").alias("n")).collect():
+        assert rows[r.company_id].growth_positions == r.n
+    cost = {r.company_id: r.c for r in reports.read_latest(spark, folder, "full_analysis", "backfill_plan")
+            .groupBy("company_id").agg(F.sum("strategy_cost").alias("c")).collect()}
+    assert {c: r.backfill_cost for c, r in rows.items() if r.replacement_hires} == pytest.approx(cost)
+    assert "mean_notice" in reports.read_latest(spark, folder, "full_analysis", "hiring_department_statistics").columns
+
+
+def test_a_run_that_fails_half_way_is_not_read(spark, scratch):
+    good = spark.range(3)
+    first = reports.write_run(spark, {"a": good, "b": good}, scratch, "all")
+    broken = good.select(F.raise_error(F.lit("no such module")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="no such module"):
+        reports.write_run(spark, {"a": spark.range(9), "b": broken}, scratch, "all")
+    latest = reports.read_latest(spark, scratch, "all", "a").collect()
+    assert len(latest) == 3 and {r.run_id for r in latest} == {first}
