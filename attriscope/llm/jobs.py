@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.folders import keep
 from . import (chat, collocations, decontaminate, jaccard, lattice, mixing, passages, quality, repeats, sharding,
                url_rules, warc, whitening)
 
@@ -35,10 +36,16 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def training_labels(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    """The texts of labelled documents, without the quarter that is held out to test models."""
-    labels = _table(spark, root, "labels").where(~held_out()).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "quality")
+def training_labels(spark: SparkSession, root: str, docs: DataFrame, sample_rows: int = quality.SAMPLE_ROWS) -> DataFrame:
+    """The texts of about `sample_rows` labelled documents, without the quarter that is held out to test models.
+
+    Labels are drawn before they meet the texts, so only a bounded table is sent to the tasks
+    that read these, and no other text leaves them.
+    """
+    labels = _table(spark, root, "labels").where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    total = labels.count()
+    drawn = labels if total <= sample_rows else labels.sample(sample_rows / total, seed=42)
+    return keep(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality"), "labelled")
 
 
 def held_out() -> Column:
