@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.folders import keep
+from ..sources.folders import discard, keep
 from .components import connected_components
 from .tiles import Forest, comparable, into_tiles, whole_tiles
 from .words import inside, mix, text_slices, windows, word_hashes
@@ -214,9 +214,11 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     with one another, and an empty table gives an empty table.
     """
     sizes = Sizes(percent)
-    profiles = keep(_profiles(docs, n, sizes), "profiles")
-    kinds = keep(profiles.where("n_shingles > 0").groupBy("sum", "check", "n_shingles")
+    keyed = keep(_profiles(docs, n, sizes), "keys")
+    kinds = keep(keyed.where("n_shingles > 0").groupBy("sum", "check", "n_shingles")
                  .agg(F.min("doc_id").alias("kind"), F.first("keys").alias("keys")), "sets")
+    profiles = keep(keyed.drop("keys"), "profiles")
+    discard(keyed)
     entries = kinds.select("kind", F.explode("keys").alias("key"))
     lists = entries.groupBy("key").agg(F.min("kind").alias("low"), F.max("kind").alias("high")).where("low < high")
     ties = entries.join(lists.select("key", "low"), "key").where("kind <> low").select("kind", "low").distinct()
@@ -243,11 +245,13 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     few = groups.count() <= BROADCAST_ROWS
     members = docs.select("doc_id", "text").join(F.broadcast(groups) if few else groups, F.col("doc_id") == F.col("node")) \
         .select("node", "component", "text").mapInArrow(read_sets, "node long, component long, grams binary")
-    links = into_tiles(keep(members, "members"), "component", "node").mapInArrow(compare, "a long, b long")
+    members = keep(members, "members")
+    links = into_tiles(members, "component", "node").mapInArrow(compare, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "kind")
-    known = kinds.select("sum", "check", "n_shingles", "kind").join(linked, "kind", "left") \
-        .select("sum", "check", "n_shingles", F.coalesce("component", "kind").alias("component_id"))
-    return profiles.drop("keys").join(known, ["sum", "check", "n_shingles"], "left") \
+    known = keep(kinds.select("sum", "check", "n_shingles", "kind").join(linked, "kind", "left")
+                 .select("sum", "check", "n_shingles", F.coalesce("component", "kind").alias("component_id")), "known")
+    discard(kinds, members)
+    return profiles.join(known, ["sum", "check", "n_shingles"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -256,13 +260,24 @@ def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     Rows that share a doc_id or have none are documents of their own: exactly one
     row of each group stays, one without a doc_id only if the whole group has none.
+    Texts are read where they lie: groups are found and judged by a hash of each row.
     """
-    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    linked = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent) \
-        .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
-    members = keep(linked.join(rows.select("_row", "doc_id"), "_row"), "groups")
-    groups = members.groupBy("group").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("first"),
-        F.count(F.lit(1)).alias("size")).where("size > 1")
-    copies = members.join(groups, "group").where("_row <> first").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    keyed = docs.select(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), "text").alias("key"),
+                        "doc_id", "text", F.struct(*docs.columns).alias("row"))
+    linked = link_documents(keyed.select(F.col("key").alias("doc_id"), "text"), n, percent).where("n_shingles > 0") \
+        .groupBy(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).agg(F.count(F.lit(1)).alias("rows"))
+    linked = keep(linked, "linked")
+    shared = linked.groupBy("group").agg(F.sum("rows").alias("all_rows")).where("all_rows > 1").drop("all_rows")
+    members = keep(linked.join(shared, "group"), "groups")
+    names = keyed.select("key", "doc_id").join(members.select("key", "group"), "key")
+    first = names.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"].alias("first"))
+    judged = members.join(first, "group").select("key", "rows", (F.col("key") == F.col("first")).alias("stays"))
+    # Most rows are neither gone nor repeated, so this is small beside the texts that it meets.
+    judged = keep(judged.where("rows > 1 or not stays"), "copies")
+    kept = keyed.join(judged.select("key"), "key", "left_anti").select("row.*")
+    repeated = judged.where("stays").select("key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
+    discard(linked, members)
+    return kept

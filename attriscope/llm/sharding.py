@@ -36,23 +36,24 @@ def with_position(df: DataFrame, order: list[str], name: str) -> DataFrame:
 def interleaved_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     """Add `shard` (0 to shards - 1) and `slot` (gapless from 0 within the shard).
 
-    Needs the columns doc_id and source; all others pass through, but for columns
-    named shard, slot or with a leading underscore, which are replaced. A null
-    source is a source of its own. Row counts of shards differ by one at most; with
-    fewer rows than shards some shards stay empty. Repeated rows take a slot each.
-    An empty table gives an empty table.
+    Needs the columns doc_id and source; all others pass through, but for shard and
+    slot, which are replaced. A null source is a source of its own. Row counts of shards
+    differ by one at most; with fewer rows than shards some shards stay empty. Repeated
+    rows take a slot each. An empty table gives an empty table. Only ids and sources are
+    sorted; whole rows are written once and meet their slots at the end.
     """
-    rows = docs.drop("shard", "slot").withColumn("_key", F.xxhash64(F.lit(seed), "doc_id"))
-    shuffled = with_position(rows, ["source", "_key", "doc_id"], "_position")
+    rows = keep(docs.select(F.monotonically_increasing_id().alias("id"), F.xxhash64(F.lit(seed), "doc_id").alias("key"),
+                            "doc_id", "source", F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row")), "rows")
+    shuffled = with_position(rows.drop("row"), ["source", "key", "doc_id", "id"], "_position")
     sources = shuffled.groupBy(F.col("source").alias("_source")) \
         .agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_size"))
     fraction = (F.col("_position") - F.col("_first") + 0.5) / F.col("_size")
     mixed = shuffled.join(sources, F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("_fraction", fraction).drop("_position", "_source", "_first", "_size")
-    placed = with_position(mixed, ["_fraction", "_key", "doc_id"], "_position")
+        .select("id", "key", "doc_id", fraction.alias("_fraction"))
+    placed = with_position(mixed, ["_fraction", "key", "doc_id", "id"], "_position")
     total = placed.count()
     shard = F.expr(f"_position * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return placed.withColumn("shard", shard.cast("int")) \
-        .withColumn("slot", F.col("_position") - first) \
-        .drop("_key", "_fraction", "_position")
+    slots = keep(placed.withColumn("shard", shard.cast("int")).select("id", "shard", (F.col("_position") - first).alias("slot")),
+                 "slots")
+    return rows.join(slots, "id").select("row.*", "shard", "slot")
