@@ -8,6 +8,7 @@ last adds the shard and the slot in it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attriscope.llm import decontaminate, jaccard, jobs, mixing, quality, sharding
 from attriscope.sources.folders import keep
@@ -15,10 +16,15 @@ from attriscope.sources.folders import keep
 SHARDS = 40
 
 
+def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of documents, and all of them as one, so that no name clashes with what a stage adds."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules, learned from the labels, accept."""
     model = quality.fit_rules(jobs.training_labels(spark, root, docs))
-    return quality.with_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return quality.with_quality(_wrapped(docs, "text"), model).where("predicted = 1").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,7 +39,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def target_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics reach their target shares of tokens."""
-    return mixing.sample_to_targets(docs).select(docs.columns)
+    return mixing.sample_to_targets(_wrapped(docs, "doc_id", "text", "source", "lang")).select("row.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
