@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import rnd
 from ..functions.joins import join_dimension, join_policy
 from ..functions.ranking import global_row_number
+from ..sources.folders import keep
 
 # Disjoint urgency windows on days_until_action: (label, low, high) inclusive.
 URGENCY_WINDOWS = [("Immediate", None, 0), ("This Week", 1, 7), ("This Month", 8, 30), ("Future", 31, None)]
@@ -94,11 +95,13 @@ def due_actions(plans: dict[str, tuple[DataFrame, str, int]], employees: DataFra
     which an action counts as due; overdue ones always do. Ranks are numbered over all companies
     and shifted by each company's first, so that one very large company isn't a single task.
     """
+    # Each plan rests on many tables, so what is due is written before the plans meet.
     due = functools.reduce(DataFrame.unionByName, [
-        plan.where(F.col("days_until_action") <= days).select(
+        keep(plan.where(F.col("days_until_action") <= days).select(
             F.lit(name).alias("plan"), "company_id", "employee_id", "departure_date", F.col(start).alias("hiring_start"),
-            "days_until_action", "action_status") for name, (plan, start, days) in plans.items()])
-    named = due.join(employees.select("company_id", "employee_id", "name", "department"), ["company_id", "employee_id"], "left")
+            "days_until_action", "action_status"), f"due-{name}") for name, (plan, start, days) in plans.items()])
+    named = keep(due.join(employees.select("company_id", "employee_id", "name", "department"), ["company_id", "employee_id"],
+                          "left"), "due")
     numbered = global_row_number(named, ["plan", "company_id", "days_until_action", "employee_id"], "_number")
     first = numbered.groupBy("plan", "company_id").agg(F.min("_number").alias("_first"))
     return join_dimension(numbered, first, ["plan", "company_id"]).select(
