@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import history, profiling
-from ..operators.cleaning import MEDIAN_FILLED, clean_department
+from ..operators.cleaning import clean_department
 from .context import workspace
 
 
