@@ -224,3 +224,32 @@ def series_gaps(series: DataFrame, name: str) -> DataFrame:
     return agg.select(F.lit(name).alias("series"), "company_id", "rows", "first_month", "last_month",
                       "distinct_months", "repeated_months", F.coalesce(missing, F.lit(0)).cast("long")
                       .alias("missing_months"), "bad_months")
+
+
+def company_series(business: DataFrame, financial: DataFrame) -> DataFrame:
+    """One row for each company and month from its first to its last, with the values of both series.
+
+    A later delivery replaces earlier ones of the same month whole. Months without data are there,
+    too; rows whose month can't be read are left out. Both series meet in one aggregation.
+    """
+    def delivered(series: DataFrame, name: str) -> DataFrame:
+        month = strip_ws("month")
+        valid = F.when(month.rlike(r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])$"), F.concat(month, F.lit("-01")))
+        values = [c for c in series.columns if c not in ("company_id", "month", "seq")]
+        return series.select("company_id", F.try_to_date(valid, "yyyy-MM-dd").alias("month"),
+                             F.col("seq").alias(f"_{name}_seq"), F.struct(*values).alias(f"_{name}")).where("month is not null")
+
+    newest = lambda name: F.max_by(f"_{name}", f"_{name}_seq").alias(f"_{name}")
+    months = delivered(business, "business").unionByName(delivered(financial, "financial"), allowMissingColumns=True) \
+        .groupBy("company_id", "month").agg(newest("business"), newest("financial"), F.count(F.lit(1)).alias("_rows"))
+    # Each month is followed by the empty ones before the next. A company has few months, whatever its size.
+    following = F.lead("month").over(Window.partitionBy("company_id").orderBy("month"))
+    upto = F.coalesce(F.add_months(following, -1), "month")
+    filled = months.withColumns({"_own": F.col("month"), "_upto": upto}) \
+        .withColumn("month", F.explode(F.sequence("month", "_upto", F.expr("interval 1 month"))))
+    own = F.col("month") == F.col("_own")
+    kept = filled.withColumns({name: F.when(own, F.col(name)) for name in ("_business", "_financial")})
+    found = {"has_business": F.col("_business").isNotNull(), "has_financial": F.col("_financial").isNotNull()}
+    replaced = F.when(own, F.col("_rows") - sum(f.cast("int") for f in found.values())).otherwise(0)
+    return kept.withColumns(found | {"replaced_rows": replaced}) \
+        .select("company_id", "month", "_business.*", "_financial.*", *found, "replaced_rows")

@@ -60,3 +60,11 @@ def company_health_ranking(spark: SparkSession, root: str) -> DataFrame:
 def monthly_series_gaps(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     return growth.series_gaps(ws.business, "business").unionByName(growth.series_gaps(ws.financial, "financial"))
+
+
+def company_monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Store the clean monthly series of every company with all its values; return the main ones."""
+    ws = workspace(spark, root)
+    series = stored_run(spark, root, "series", {"months": growth.company_series(ws.business, ws.financial)}, "months")
+    return series.select("company_id", "month", "revenue", "employee_count", "cash_flow", "working_capital",
+                         "has_business", "has_financial", "replaced_rows")

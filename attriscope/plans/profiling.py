@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import history, profiling
+from ..operators import drift, history, profiling, reporting
 from ..operators.cleaning import clean_department
+from ..sources.reports import stored_run
 from .context import workspace
 
 
@@ -76,3 +77,26 @@ def monthly_turnover(spark: SparkSession, root: str, first: dt.date = dt.date(20
 def attrition_backtest(spark: SparkSession, root: str, cutoff: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
     """The risk score tested on those who were active at the cutoff."""
     return history.backtest_rule_score(workspace(spark, root).records, cutoff)
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return the periods of unchanged department, title, manager, salary and status of every employee."""
+    return stored_run(spark, root, "history", {"periods": history.employee_history(workspace(spark, root).records)}, "periods")
+
+
+def retention_by_service_year(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 1),
+                              last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    return history.retention_by_service_year(workspace(spark, root).employees, first, last)
+
+
+def risk_changes_since_last_quarter(spark: SparkSession, root: str, before: str = "2025-10-01 00:00:00+00:00",
+                                    now: str = "2026-01-01 00:00:00+00:00") -> DataFrame:
+    return history.risk_changes(workspace(spark, root).records, before, now)
+
+
+def feature_drift(spark: SparkSession, root: str, since: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
+    return drift.feature_drift(workspace(spark, root).records, since)
+
+
+def reporting_line_risk(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.reporting_line_risk(workspace(spark, root).employees)

@@ -26,13 +26,17 @@ _USES_PLAN_VIEWS = {"department_growth_rates", "replacement_positions", "hiring_
 _USES_STRATEGY_VIEWS = {"replacement_priority", "backfill_strategy_run", "strategy_choice", "strategy_share",
                         "strategy_overview", "due_backfill_actions"}
 _STANDALONE_WITH = {"cash_health", "financial_health", "hiring_budget", "monthly_series_gaps"}
-_PLAIN = {"employee_extract_validation"}
+_PLAIN = {"employee_extract_validation", "company_monthly_series", "employee_history", "feature_drift"}
 _STANDALONE_WITH_EXTRA = {"null_profile"}
+_RECURSIVE = {"reporting_line_risk"}
 _USES_HEALTH = {"growth_forecast"}
 # Jobs that see the employee records only as they were known on a date.
 _KNOWN_BEFORE = {"attrition_backtest": "2025-07-01 00:00:00+00"}
+# Jobs that compare what was known on two dates.
+_COMPARED = {"risk_changes": {"previous": "2025-10-01 00:00:00+00", "present": "2026-01-01 00:00:00+00"}}
 _USES_CLEAN_VIEWS = {"employee_cleaning", "department_scorecard", "risk_satisfaction_gap", "category_encoding",
-                     "cohort_feature_means", "box_stats_by_group", "risk_tier_box_stats", "monthly_turnover"}
+                     "cohort_feature_means", "box_stats_by_group", "risk_tier_box_stats", "monthly_turnover",
+                     "retention_by_service_year"}
 _USES_GROWTH_VIEWS = {"department_performance", "department_multipliers", "growth_budget_run", "top_departments",
                       "budget_feasibility", "company_health_ranking"}
 
@@ -42,12 +46,21 @@ def _read(name: str) -> str:
         return "\n".join(line for line in f.read().splitlines() if not line.startswith("--")).strip()
 
 
+def _known_before(day: str) -> str:
+    """The employee views over the records that were taken and received before `day`."""
+    return (f"WITH employee_records AS (SELECT * FROM main.employee_records WHERE extract_ts < TIMESTAMPTZ '{day}' "
+            f"AND received_at < TIMESTAMPTZ '{day}'),\n{_read('employee_views')}")
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job `name`."""
     if name in _KNOWN_BEFORE:
-        day = f"TIMESTAMPTZ '{_KNOWN_BEFORE[name]}'"
-        return (f"WITH employee_records AS (SELECT * FROM main.employee_records WHERE extract_ts < {day} "
-                f"AND received_at < {day}),\n{_read('employee_views')},\n{_read(name)}")
+        return f"{_known_before(_KNOWN_BEFORE[name])},\n{_read(name)}"
+    if name in _COMPARED:
+        states = [f"{side} AS (\n{_known_before(day)}\n{_read('risk_states')}\n)" for side, day in _COMPARED[name].items()]
+        return "WITH " + ",\n".join([*states, _read(name)])
+    if name in _RECURSIVE:
+        return f"WITH RECURSIVE {_read('employee_views')},\n{_read(name)}"
     if name in _USES_STRATEGY_VIEWS:
         views = f"WITH {_read('employee_views')},\n{_read('plan_views')},\n{_read('strategy_views')}"
         if name == "due_backfill_actions":
@@ -77,4 +90,4 @@ def reference_sql(name: str) -> str:
 
 REFERENCE_JOBS = sorted(_USES_EMPLOYEE_VIEWS | _USES_PLAN_VIEWS | _USES_STRATEGY_VIEWS | _STANDALONE_WITH
                         | _USES_HEALTH | _USES_CLEAN_VIEWS | _USES_GROWTH_VIEWS | _PLAIN
-                        | _STANDALONE_WITH_EXTRA | set(_KNOWN_BEFORE))
+                        | _STANDALONE_WITH_EXTRA | _RECURSIVE | set(_KNOWN_BEFORE) | set(_COMPARED))
