@@ -25,6 +25,8 @@ from ..sources.folders import keep, new_folder
 
 MAGIC = b"\x1f\x8b\x08"
 WINDOW = 4 << 20
+# Archives of more parts than this are read by tasks of several parts.
+MOST_TASKS = 50_000
 RECORDS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
                      ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                      ("payload", pa.binary())])
@@ -171,6 +173,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 16 << 20, payloads: bo
 
     parts = archives.where("length > 0") \
         .select("path", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("start"))
-    return parts.repartition("path", "start").mapInArrow(
+    # With a number of its own, Spark doesn't merge the short list into one task.
+    return parts.repartition(min(max(parts.count(), 1), MOST_TASKS)).mapInArrow(
         read, "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long,"
               " payload_digest string, payload binary")
