@@ -54,17 +54,32 @@ def url_tokens() -> Column:
                                      named("field", fields)))
 
 
-def frequent_tokens(labelled: DataFrame, min_support: float) -> list[str]:
-    """The tokens that at least a share of `min_support` of the labelled URLs hold.
+def frequent_tokens(labelled: DataFrame, min_support: float) -> dict[str, str]:
+    """The tokens that at least a share of `min_support` of the labelled URLs hold, each with the item it counts as.
 
-    Their number is at most that of the tokens of an average URL divided by `min_support`.
+    Tokens that stand in exactly the same labelled URLs, such as the fixed fields of a query, tell
+    the same and count as one item; combined, they would double the number of rules with each
+    token. There are at most as many tokens as an average URL has, divided by `min_support`.
     """
     total = labelled.count()
-    found = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    return sorted(r.token for r in found.where(F.col("count") >= min_support * total).collect())
+    # Equal sums over two hashes of the URLs' token sets: the tokens stand in the same URLs.
+    where = [F.sum(F.xxhash64("tokens", F.lit(n)).cast("decimal(38,0)")).alias(f"where_{n}") for n in (0, 1)]
+    found = labelled.select(F.explode("tokens").alias("token"), "tokens").groupBy("token").agg(F.count(F.lit(1)).alias("n"), *where)
+    items: dict = {}
+    return {r.token: items.setdefault((r.n, r.where_0, r.where_1), r.token)
+            for r in sorted(found.where(F.col("n") >= min_support * total).collect(), key=lambda r: r.token)}
 
 
-def mine_rules(labelled: DataFrame, tokens: list[str], min_support: float, min_confidence: float) -> DataFrame:
+def held_items(tokens: str | Column, items: dict[str, str]) -> Column:
+    """The distinct items of frequent tokens, in order."""
+    known = F.array_intersect(tokens, F.array(*map(F.lit, items)))
+    merged = [F.lit(x) for token, item in items.items() if token != item for x in (token, item)]
+    if merged:
+        known = F.array_distinct(F.transform(known, lambda t: F.coalesce(F.try_element_at(F.create_map(*merged), t), t)))
+    return F.array_sort(known)
+
+
+def mine_rules(labelled: DataFrame, items: dict[str, str], min_support: float, min_confidence: float) -> DataFrame:
     """(rule, antecedent, verdict, confidence, support) mined from labelled URLs.
 
     Rules no surer than the verdict's share of all labelled URLs say nothing and don't
@@ -72,8 +87,7 @@ def mine_rules(labelled: DataFrame, tokens: list[str], min_support: float, min_c
     verdict that is as sure.
     """
     verdict = F.when(F.col("blocked") == 1, "verdict:block").otherwise("verdict:allow")
-    baskets = labelled.select(F.array_append(F.array_intersect("tokens", F.array(*map(F.lit, tokens))), verdict)
-                              .alias("items"))
+    baskets = labelled.select(F.array_append(held_items("tokens", items), verdict).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = keep(model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & (F.col("lift") > 1)).select(
         F.concat_ws(" ", F.array_sort("antecedent")).alias("rule"), F.array_sort("antecedent").alias("antecedent"),
@@ -114,13 +128,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = CURATED_RULES, m
         .withColumns({"rule": rule, "verdict": verdict})
     labelled = parsed.where("verdict is not null") \
         .select((F.col("verdict") == "block").cast("int").alias("blocked"), url_tokens().alias("tokens"))
-    tokens = frequent_tokens(labelled, min_support)
-    if not tokens:
+    items = frequent_tokens(labelled, min_support)
+    if not items:
         return parsed.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
-    held = F.array_sort(F.array_intersect(url_tokens(), F.array(*map(F.lit, tokens))))
-    open_urls = parsed.withColumn("_held", held)
+    open_urls = parsed.withColumn("_held", held_items(url_tokens(), items))
     kinds = open_urls.where("verdict is null").select(F.col("_held").alias("held")).distinct()
     # Written first, so that the join can split the pages of a very common token set.
-    mined = keep(matched_verdicts(kinds, mine_rules(labelled, tokens, min_support, min_confidence)), "verdicts")
+    mined = keep(matched_verdicts(kinds, mine_rules(labelled, items, min_support, min_confidence)), "verdicts")
     return open_urls.join(mined, F.col("_held") == F.col("held"), "left") \
         .withColumn("verdict", F.coalesce("verdict", "mined", F.lit(default))).drop("_held", "held", "mined")

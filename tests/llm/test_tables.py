@@ -39,6 +39,25 @@ def test_every_frequent_token_can_decide(spark):
     assert (rows[len(urls) - 2], rows[len(urls) - 1]) == ("block", "allow")
 
 
+def test_fields_that_always_stand_together_count_as_one(spark):
+    fixed = "&".join(f"field{i}=1" for i in range(24))
+    urls = [f"http://shop.net/fr/a?{fixed}"] * 50 + ["http://news.com/en/read"] * 50 + ["http://new.org/x?field7=2", "http://new.org/read"]
+    labelled = url_rules.with_host_and_path(spark.createDataFrame([(u,) for u in urls[:100]], "url string")) \
+        .select(url_rules.url_tokens().alias("tokens"))
+    items = url_rules.frequent_tokens(labelled, 0.01)
+    assert len({items[f"field:field{i}"] for i in range(24)}) == 1 and items["path:read"] != items["field:field7"]
+    rows = {r.page_id: r.verdict for r in url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
+    assert (rows[100], rows[101]) == ("block", "allow"), "any one of the fields tells"
+
+
+def test_as_many_tasks_read_as_archives_have_parts(spark):
+    archives = warc.write_archives(spark.createDataFrame([(i, "http://x/", f"{i}" * 9) for i in range(200)], "page_id long, url string, html string"))
+    size = archives.agg(F.sum("length")).first()[0]
+    records = warc.read_archives(archives, split_bytes=size // 12)
+    assert records.rdd.getNumPartitions() >= 12
+    assert records.count() == 200
+
+
 def test_archives_come_back_from_any_split(spark):
     html = ["<p>a</p>", "é" * 5000, None, "", "<p>a</p>", "\r\n\r\nWARC/1.1\r\n", "z" * 300_000]
     rows = [(i, f"http://x/ä b\n{i}" if i else None, h) for i, h in enumerate(html)]
