@@ -23,6 +23,17 @@ MASKS = ["11111", "1101011", "11001101", "1010110001"]
 SHORT_MASKS = ["1111", "11011", "10111", "11101"]
 SHORT_ITEM = range(5, 8)
 BLOCK_BYTES = 64 << 20
+# Words of aligned texts that are compared at once.
+COMPARED_WORDS = 1 << 20
+
+
+def distinct_rows(rows: np.ndarray) -> np.ndarray:
+    """The distinct rows of whole numbers, in order. Sorts one number for each row, so ranges must multiply to under 2 ** 63."""
+    if not len(rows):
+        return rows
+    least = rows.min(0)
+    ranges = rows.max(0) - least + 1
+    return np.stack(np.unravel_index(np.unique(np.ravel_multi_index((rows - least).T, ranges)), ranges), 1) + least
 
 
 class Items:
@@ -64,11 +75,10 @@ class Items:
                 + np.repeat(low, high - low)
             lines.append(np.stack([text[hit], self.items[place], start[hit] - self.starts[place]], 1))
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for text, item, shift in np.unique(np.concatenate(lines), axis=0).tolist():
+        aligned = distinct_rows(np.concatenate(lines))
+        for text, item, shift in aligned[self._near(aligned, words, bounds, least_words, similarity)].tolist():
             a, b = max(self.bounds[item], bounds[text] - shift), min(self.bounds[item + 1], bounds[text + 1] - shift)
             span = min(least_words, self.bounds[item + 1] - self.bounds[item])
-            if b - a < span:
-                continue
             same = np.concatenate([[0], np.cumsum(self.words[a:b] == words[a + shift:b + shift])])
             good = np.flatnonzero(same[span:] - same[:-span] >= similarity * span)
             if len(good):
@@ -81,6 +91,31 @@ class Items:
         return [(text, item, length, share) for (text, item), (share, length) in best.items()]
 
 
+    def _near(self, aligned: np.ndarray, words: np.ndarray, bounds: np.ndarray, least_words: int, similarity: float) -> np.ndarray:
+        """Which (text, item, shift) have a long enough stretch that agrees, compared many at a time.
+
+        Where many items open alike, a text meets each of them, but few agree any further.
+        """
+        text, item, shift = aligned.T
+        low = np.maximum(self.bounds[item], bounds[text] - shift)
+        size = np.minimum(self.bounds[item + 1], bounds[text + 1] - shift) - low
+        span = np.minimum(least_words, self.bounds[item + 1] - self.bounds[item])
+        near = np.zeros(len(aligned), bool)
+        fits = np.flatnonzero(size >= span)
+        for part in np.split(fits, np.flatnonzero(np.diff(np.cumsum(size[fits]) // COMPARED_WORDS)) + 1):
+            if len(part) == 0:
+                continue
+            first = np.cumsum(size[part]) - size[part]
+            row = np.repeat(np.arange(len(part)), size[part])
+            place = np.arange(len(row)) - first[row]
+            at = place + low[part][row]
+            same = np.concatenate([[0], np.cumsum(self.words[at] == words[at + shift[part][row]])])
+            opens = np.flatnonzero(place + span[part][row] <= size[part][row])
+            width = span[part][row[opens]]
+            near[part[row[opens[same[opens + width] - same[opens] >= similarity * width]]]] = True
+        return near
+
+
 def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Items]:
     """The benchmark in blocks of about `block_bytes` of text, each small enough to send to every task."""
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -64,6 +64,14 @@ def test_items_of_any_length_are_found_with_a_word_replaced(length):
     assert sorted(r[0] for r in found) == list(range(length + 1))
 
 
+def test_many_items_that_open_alike_are_told_apart():
+    opening = "which of these statements about the text is right"
+    items = [f"{opening} {' '.join(f'w{i}x{j}' for j in range(20))}" for i in range(20_000)]
+    texts = [f"{opening} this one {i} or the other one that nobody has seen in any test so far" for i in range(20)] + [items[77]]
+    found = decontaminate.Items(list(range(len(items))), items).find(pa.array(texts), 12, 0.8)
+    assert [r[:2] for r in found] == [(20, 77)]
+
+
 def test_quality_rules_tell_shouting_from_prose(spark):
     draw = random.Random(3)
     rows = [(words(draw, 40).capitalize() + ".", 1) for _ in range(150)] \
