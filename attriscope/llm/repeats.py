@@ -166,18 +166,17 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                                               pa.array(low[row] + last + length)], names=["doc", "start", "stop"])
 
     found = keep(texts.mapInArrow(find, "doc long, place long, seed long, context long, start long, stop long"), "anchors")
-    seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), (F.min("context") < F.max("context")).alias("varied")) \
-        .where("n > 1").drop("n")
-    repeated = keep(found.join(seeds, "seed"), "repeated")
-    contexts = repeated.groupBy("context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("one"))
-    marked = repeated.join(contexts, "context")
-    whole = marked.where("n > 1").select("doc", "start", "stop")
+    # Anchors with equal surroundings are counted first, so a very common seed has few rows left when seeds meet.
+    contexts = keep(found.groupBy("seed", "context").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place", "start", "stop")).alias("one")), "contexts")
+    whole = found.join(contexts.where("n > 1").select("context"), "context").select("doc", "start", "stop")
+    varied = contexts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
     # One anchor stands for all with the same surroundings.
-    ends = marked.where("varied").where(F.struct("doc", "place") == F.col("one")) \
-        .select("doc", F.struct("seed", "place", "start", "stop").alias("anchor")).distinct()
+    ends = contexts.join(varied, "seed").select("one.doc", F.struct("seed", "one.place", "one.start", "one.stop").alias("anchor"))
     by_text = ends.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
     cut = texts.join(by_text, "doc").mapInArrow(surroundings, "doc long, seed long, low long, start long, stop long, bytes binary")
-    tiles = into_tiles(keep(cut, "ends"), "seed", "doc", GROUP_BLOCK)
+    # Placed by text and position: one long text may hold many equal anchors.
+    tiles = into_tiles(keep(cut, "ends").withColumn("at", F.xxhash64("doc", "low")), "seed", "at", GROUP_BLOCK)
     return whole.union(tiles.mapInArrow(compare, "doc long, start long, stop long"))
 
 
