@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.folders import keep
+from ..sources.folders import discard, keep
 from .tiles import into_tiles, whole_tiles
 from .words import BYTE_VALUES, mix, text_bytes, text_slices
 
@@ -169,14 +169,17 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     # Anchors with equal surroundings are counted first, so a very common seed has few rows left when seeds meet.
     contexts = keep(found.groupBy("seed", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place", "start", "stop")).alias("one")), "contexts")
-    whole = found.join(contexts.where("n > 1").select("context"), "context").select("doc", "start", "stop")
+    whole = keep(found.join(contexts.where("n > 1").select("context"), "context").select("doc", "start", "stop"), "whole")
+    discard(found)
     varied = contexts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
     # One anchor stands for all with the same surroundings.
     ends = contexts.join(varied, "seed").select("one.doc", F.struct("seed", "one.place", "one.start", "one.stop").alias("anchor"))
     by_text = ends.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
     cut = texts.join(by_text, "doc").mapInArrow(surroundings, "doc long, seed long, low long, start long, stop long, bytes binary")
     # Placed by text and position: one long text may hold many equal anchors.
-    tiles = into_tiles(keep(cut, "ends").withColumn("at", F.xxhash64("doc", "low")), "seed", "at", GROUP_BLOCK)
+    ends = keep(cut, "ends")
+    discard(contexts)
+    tiles = into_tiles(ends.withColumn("at", F.xxhash64("doc", "low")), "seed", "at", GROUP_BLOCK)
     return whole.union(tiles.mapInArrow(compare, "doc long, start long, stop long"))
 
 
