@@ -106,3 +106,16 @@ def test_growth_plan_rows_hire(spark, root):
         assert r["growth_hires"] > 0 and r["monthly_cost"] > 0
     for r in finance.budget_feasibility(spark, root).collect():
         assert r["feasibility"] in ("FEASIBLE", "OVER BUDGET")
+
+
+def _persisted_columns(df):
+    """Names of all columns of the persisted tables that `df` reads."""
+    leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+    tables = [leaves.apply(i) for i in range(leaves.size())]
+    return {column.split("#")[0] for table in tables if table.nodeName().startswith("InMemoryRelation")
+            for column in table.output().mkString(" ").split()}
+
+
+def test_persisted_employees_hold_no_rule_outputs(spark, small_root):
+    columns = _persisted_columns(workspace(spark, small_root).employees.select("company_id", "departure_date"))
+    assert "raw_market_salary_ratio" in columns and not columns & {"retention_actions", "risk_factors", "hr_comment"}
