@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import drift, history, profiling, reporting
 from ..operators.cleaning import clean_department
+from ..operators.current import KEY, VERSION_ORDER, latest_records
 from ..sources.reports import stored_run
 from .context import workspace
 
@@ -17,7 +19,11 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.iqr_outlier_counts(workspace(spark, root).current)
+    records = workspace(spark, root).records
+    measures = [c for c in profiling.OUTLIER_COLUMNS if c in records.columns]
+    # Only the measures are shuffled and persisted, not whole records.
+    latest = latest_records(records.select(*KEY, *VERSION_ORDER, *measures)).select(*measures)
+    return profiling.iqr_outlier_counts(latest.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def category_frequency(spark: SparkSession, root: str) -> DataFrame:

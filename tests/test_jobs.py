@@ -119,3 +119,8 @@ def _persisted_columns(df):
 def test_persisted_employees_hold_no_rule_outputs(spark, small_root):
     columns = _persisted_columns(workspace(spark, small_root).employees.select("company_id", "departure_date"))
     assert "raw_market_salary_ratio" in columns and not columns & {"retention_actions", "risk_factors", "hr_comment"}
+
+
+def test_outliers_are_counted_without_persisting_whole_records(spark, small_root):
+    columns = _persisted_columns(profiling.iqr_outlier_counts(spark, small_root))
+    assert "market_salary_ratio" in columns and not columns & {"designation", "manager_id", "hr_comment"}
