@@ -2,8 +2,10 @@
 
 import datetime as dt
 import hashlib
+import statistics
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from attriscope.functions.exprs import draw, hash_draw_base, parse_day, rnd
@@ -137,3 +139,16 @@ def test_rule_plans_stay_in_the_jvm(spark, small_root):
     from attriscope.plans import attrition
     plan = attrition.retention_actions(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_medians_and_clipping_ends_come_from_one_pass_over_employees(spark):
+    values = {1: [40.0], 2: [40.0, 51.0], 3: [40.0, 51.0, 44.0], 4: [40.0, None, 70.0, 44.0, 47.0], 5: [None]}
+    df = spark.createDataFrame([(company, v, v, v, v, v, v) for company, vs in values.items() for v in vs],
+                               "company_id long, " + ", ".join(f"{c} double" for c in cleaning.MEDIAN_FILLED))
+    found = {r["company_id"]: r for r in cleaning.company_figures(df).collect()}
+    for company, vs in values.items():
+        known = sorted(v for v in vs if v is not None)
+        assert found[company]["_med_avg_work_hours"] == (statistics.median(known) if known else None)
+        assert found[company]["_med_total_experience"] == (statistics.median(known) if known else None)
+        if len(known) == 2:
+            assert (found[company]["_low_avg_work_hours"], found[company]["_high_avg_work_hours"]) == pytest.approx((40.55, 50.45))
