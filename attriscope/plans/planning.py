@@ -41,7 +41,7 @@ def plan_triage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def at_risk_plan_pairing(spark: SparkSession, root: str) -> DataFrame:
-    return hiring.at_risk_plan_pairing(workspace(spark, root).active, planning(spark, root).plan)
+    return hiring.at_risk_plan_pairing(workspace(spark, root).predictions, planning(spark, root).plan)
 
 
 def hiring_volume_by_horizon(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def hiring_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     p = planning(spark, root)
-    return hiring.executive_summary(p.plan, workspace(spark, root).active, p.rates)
+    return hiring.executive_summary(p.plan, workspace(spark, root).predictions, p.rates)
 
 
 def plan_department_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -169,4 +169,4 @@ def due_backfill_actions(spark: SparkSession, root: str) -> DataFrame:
     """Replacements whose hiring starts within 7 days by the schedule or within 14 by the backfill plan."""
     p = planning(spark, root)
     return schedule.due_actions({"schedule": (p.schedule, "optimal_hiring_start", 7),
-                                 "strategy": (p.backfill, "optimized_hiring_start", 14)}, workspace(spark, root).employees)
+                                 "strategy": (p.backfill, "optimized_hiring_start", 14)}, workspace(spark, root).predictions)
