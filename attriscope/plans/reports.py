@@ -46,7 +46,7 @@ def latest_run_reader(spark: SparkSession, root: str, table: str = "high_risk")
 
 
 def attrition_summary_document(spark: SparkSession, root: str) -> DataFrame:
-    return summary_document(workspace(spark, root).active, runs.new_run_id())
+    return summary_document(workspace(spark, root).predictions, runs.new_run_id())
 
 
 def csv_result_export(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from attriscope.operators.cleaning import clean_department
 from attriscope.operators.current import keyed_records
-from attriscope.plans import attrition, finance, models, planning, profiling
+from attriscope.plans import attrition, finance, models, planning, profiling, reports
 from attriscope.plans.context import workspace
 
 FOLDERS = ["sf0.001", "odd"]
@@ -124,3 +124,8 @@ def test_persisted_employees_hold_no_rule_outputs(spark, small_root):
 def test_outliers_are_counted_without_persisting_whole_records(spark, small_root):
     columns = _persisted_columns(profiling.iqr_outlier_counts(spark, small_root))
     assert "market_salary_ratio" in columns and not columns & {"designation", "manager_id", "hr_comment"}
+
+
+def test_the_summary_document_persists_predictions_without_what_they_rest_on(spark, small_root):
+    columns = _persisted_columns(reports.attrition_summary_document(spark, small_root))
+    assert "departure_date" in columns and not columns & {"education", "designation", "manager_rating", "raw_market_salary_ratio"}
