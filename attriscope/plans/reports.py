@@ -20,7 +20,7 @@ from .context import workspace
 
 
 def _attrition_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    est = workspace(spark, root).active
+    est = workspace(spark, root).predictions
     return {
         "high_risk": reports.risk_ranked_list(est),
         "predictions": departure_estimate(spark, root),
@@ -72,7 +72,7 @@ def full_analysis_run(spark: SparkSession, root: str) -> DataFrame:
                "schedule": planning.schedule_tables(spark, root), "backfill": planning.backfill_tables(spark, root),
                "growth": finance.growth_tables(spark, root)}
     record = planning_record(
-        workspace(spark, root).companies, workspace(spark, root).active, modules["hiring"]["plan"],
+        workspace(spark, root).companies, workspace(spark, root).predictions, modules["hiring"]["plan"],
         modules["schedule"]["timeline"], modules["backfill"]["plan"], modules["growth"]["plan"],
         finance.budget_feasibility(spark, root))
     tables = {f"{module}_{name}": df for module, parts in modules.items() for name, df in parts.items()}
